@@ -192,3 +192,17 @@ SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, a.week) / 7 AS INT) AS
 FROM a JOIN c USING (user_id) JOIN s USING (cohort_week)
 GROUP BY c.cohort_week, week_offset, s.cohort_size
 """
+
+
+EVENT_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS st
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts, event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS n_purchases,
+       coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_value
+FROM n GROUP BY user_id, sn
+"""

@@ -181,8 +181,8 @@ def depot_daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEPOT_DAILY_THROUGHPUT_SQL = """
-WITH s AS (SELECT DISTINCT scan_id, parcel_id, depot_id, scan_type, scanned_at FROM scans
-           WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00')
+WITH s AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1)
 SELECT depot_id, CAST(timezone('UTC', scanned_at) AS DATE) AS scan_day, scan_type,
        count(*) AS n_scans, count(DISTINCT parcel_id) AS n_parcels
 FROM s GROUP BY ALL
@@ -192,9 +192,9 @@ FROM s GROUP BY ALL
 
 
 def late_scans_df(scans: DataFrame) -> DataFrame:
-    per_scan = trusted(scans).groupBy("scan_id").agg(
-        F.min("received_at").alias("received_at"), F.min("scanned_at").alias("scanned_at"),
-        F.count("*").alias("_rows"))
+    first = F.min(F.struct("received_at", "scanned_at"))
+    per_scan = trusted(scans).groupBy("scan_id").agg(first.alias("_f"), F.count("*").alias("_rows")).select(
+        "_rows", F.col("_f.received_at").alias("received_at"), F.col("_f.scanned_at").alias("scanned_at"))
     late = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("scanned_at"))
     hour = 3_600_000_000
     return per_scan.groupBy(utc_day(F.col("scanned_at")).alias("scan_day")).agg(
@@ -599,3 +599,99 @@ def ingest_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.streaming.scans import ingest_scan_files
     prepare(spark)
     return ingest_scan_files(spark, tables_dir, output_path(spark, "ingest_scans"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARCEL_JOURNEYS_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+a AS (SELECT parcel_id,
+             min(scanned_at) FILTER (WHERE scan_type = 'PICKUP') AS picked_up_at,
+             min(scanned_at) FILTER (WHERE scan_type = 'DELIVERED') AS delivered_at,
+             count(*) AS n_scans, count(*) FILTER (WHERE scan_type = 'EXCEPTION') AS n_exceptions,
+             count(DISTINCT depot_id) AS n_depots
+      FROM first GROUP BY parcel_id)
+SELECT p.parcel_id, p.shipper_id, a.picked_up_at, a.delivered_at,
+       (epoch_us(a.delivered_at) - epoch_us(a.picked_up_at)) / 3600e6 AS transit_hours,
+       coalesce(a.n_scans, 0) AS n_scans, coalesce(a.n_exceptions, 0) AS n_exceptions,
+       coalesce(a.n_depots, 0) AS n_depots,
+       CASE WHEN a.delivered_at IS NOT NULL THEN 'delivered'
+            WHEN coalesce(a.n_scans, 0) = 0 THEN 'no_scans' ELSE 'in_transit' END AS status
+FROM parcels p LEFT JOIN a USING (parcel_id)
+"""
+
+LATE_SCAN_REPORT_SQL = """
+WITH per AS (SELECT scan_id, arg_min(scanned_at, received_at) AS s, min(received_at) AS r, count(*) AS n
+             FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00' GROUP BY scan_id),
+l AS (SELECT *, epoch_us(r) - epoch_us(s) AS late FROM per)
+SELECT CAST(timezone('UTC', s) AS DATE) AS scan_day, count(*) AS n_scans,
+       count(*) FILTER (WHERE late < 0) AS n_negative, count(*) FILTER (WHERE late > 3600e6) AS n_over_1h,
+       count(*) FILTER (WHERE late > 86400e6) AS n_over_1d, max(late) / 3600e6 AS max_lateness_hours,
+       count(*) FILTER (WHERE n > 1) AS n_redelivered
+FROM l GROUP BY 1
+"""
+
+ROUTE_LEGS_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+o AS (SELECT *, lead(scan_type) OVER w AS nt, lead(depot_id) OVER w AS nd, lead(scanned_at) OVER w AS na
+      FROM first WINDOW w AS (PARTITION BY parcel_id ORDER BY scanned_at, scan_id)),
+l AS (SELECT depot_id, nd, (epoch_us(na) - epoch_us(scanned_at)) / 3600e6 AS h FROM o
+      WHERE scan_type = 'DEPART' AND nt = 'ARRIVE' AND depot_id IS NOT NULL AND nd IS NOT NULL)
+SELECT depot_id AS from_depot_id, nd AS to_depot_id, count(*) AS n_legs, avg(h) AS avg_hours,
+       min(h) AS min_hours, max(h) AS max_hours
+FROM l GROUP BY 1, 2
+"""
+
+DEPOT_DWELL_TIMES_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+o AS (SELECT *, lead(scan_type) OVER w AS nt, lead(depot_id) OVER w AS nd, lead(scanned_at) OVER w AS na
+      FROM first WINDOW w AS (PARTITION BY parcel_id ORDER BY scanned_at, scan_id)),
+d AS (SELECT depot_id, parcel_id, (epoch_us(na) - epoch_us(scanned_at)) / 60e6 AS m FROM o
+      WHERE scan_type = 'ARRIVE' AND nt = 'DEPART' AND depot_id IS NOT NULL AND nd = depot_id)
+SELECT depot_id, count(*) AS n_dwells, count(DISTINCT parcel_id) AS n_parcels, avg(m) AS avg_minutes,
+       max(m) AS max_minutes
+FROM d GROUP BY depot_id
+"""
+
+DEVICE_SESSIONS_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+g AS (SELECT *, CASE WHEN lag(scanned_at) OVER w IS NULL
+                       OR epoch_us(scanned_at) - epoch_us(lag(scanned_at) OVER w) > 1800e6
+                     THEN 1 ELSE 0 END AS st
+      FROM first WINDOW w AS (PARTITION BY device_id ORDER BY scanned_at, scan_id)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY device_id ORDER BY scanned_at, scan_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
+SELECT device_id, min(scanned_at) AS session_start, max(scanned_at) AS session_end, count(*) AS n_scans,
+       count(DISTINCT parcel_id) AS n_parcels
+FROM n GROUP BY device_id, sn
+"""
+
+STUCK_PARCELS_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+f AS (SELECT * FROM first WHERE scanned_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+a AS (SELECT parcel_id, arg_max({'t': scan_type, 'd': depot_id}, (scanned_at, scan_id)) AS l,
+             max(scanned_at) AS last_scanned_at,
+             count(*) FILTER (WHERE scan_type = 'DELIVERED') AS ndel
+      FROM f GROUP BY parcel_id)
+SELECT a.parcel_id, p.shipper_id, l.t AS last_scan_type, l.d AS last_depot_id, last_scanned_at,
+       (epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(last_scanned_at)) / 3600e6 AS hours_idle
+FROM a JOIN parcels p USING (parcel_id)
+WHERE ndel = 0 AND (epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(last_scanned_at)) / 3600e6 > 72
+"""
+
+FIRST_ATTEMPT_DELIVERY_RATE_SQL = """
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+a AS (SELECT parcel_id, min(scanned_at) FILTER (WHERE scan_type = 'DELIVERED') AS d,
+             min(scanned_at) FILTER (WHERE scan_type = 'EXCEPTION') AS e
+      FROM first GROUP BY parcel_id)
+SELECT p.dest_depot_id, CAST(date_trunc('month', timezone('UTC', a.d)) AS DATE) AS month,
+       count(*) AS n_delivered, count(*) FILTER (WHERE a.e IS NULL OR a.e > a.d) AS n_first_attempt,
+       count(*) FILTER (WHERE a.e IS NULL OR a.e > a.d) / count(*) AS rate
+FROM a JOIN parcels p USING (parcel_id) WHERE a.d IS NOT NULL GROUP BY 1, 2
+"""

@@ -418,8 +418,9 @@ def monthly_segment_metrics_df(orders: DataFrame, customer: DataFrame) -> DataFr
     span = monthly.groupBy("segment").agg(F.min("month").alias("m0"), F.max("month").alias("m1"))
     calendar = span.select("segment", F.explode(
         F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    full = calendar.join(monthly, ["segment", "month"], "left").withColumn(
-        "total", F.coalesce("total", F.lit(0.0)))
+    m = monthly.select(F.col("segment").alias("_seg"), F.col("month").alias("_month"), "total")
+    full = calendar.join(m, calendar["segment"].eqNullSafe(m["_seg"]) & (calendar["month"] == m["_month"]),
+                         "left").select("segment", "month", F.coalesce("total", F.lit(0.0)).alias("total"))
     w = Window.partitionBy("segment").orderBy("month")
     return full.select(
         "segment", "month", "total",
