@@ -6,13 +6,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Java regex: any Unicode white space (the (?U) flag widens \s beyond ASCII).
 _WS_RUN = r"(?U)\s+"
 _WS_EDGES = r"(?U)^\s+|\s+$"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC")
 

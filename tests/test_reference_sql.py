@@ -1,0 +1,69 @@
+"""Each job that has a SQL statement of its result is compared with that statement run
+by DuckDB over the same tables, on the regular sample and on the sample with nulls,
+repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from quarry.plans import events, parcels, scans, star
+from tests.helpers import duck, rows
+
+CASES = [
+    (star.revenue_by_region, star.REVENUE_BY_REGION_SQL),
+    (star.filter_project, star.FILTER_PROJECT_SQL),
+    (star.check_constraints, star.CHECK_CONSTRAINTS_SQL),
+    (star.enrich_join, star.ENRICH_JOIN_SQL),
+    (star.filter_by_match, star.FILTER_BY_MATCH_SQL),
+    (star.compare_tables, star.COMPARE_TABLES_SQL),
+    (star.group_summary, star.GROUP_SUMMARY_SQL),
+    (star.top_k, star.TOP_K_SQL),
+    (star.running_metrics, star.RUNNING_METRICS_SQL),
+    (events.reshape, events.RESHAPE_SQL),
+    (events.event_funnel, events.EVENT_FUNNEL_SQL),
+    (events.event_cohort_retention, events.EVENT_COHORT_RETENTION_SQL),
+    (events.event_sessions, events.EVENT_SESSIONS_SQL),
+    (parcels.tag_counts_by_service, parcels.TAG_COUNTS_BY_SERVICE_SQL),
+    (parcels.shipper_booking_streaks, parcels.SHIPPER_BOOKING_STREAKS_SQL),
+    (scans.depot_daily_throughput, scans.DEPOT_DAILY_THROUGHPUT_SQL),
+    (scans.parcel_journeys, scans.PARCEL_JOURNEYS_SQL),
+    (scans.late_scan_report, scans.LATE_SCAN_REPORT_SQL),
+    (scans.route_legs, scans.ROUTE_LEGS_SQL),
+    (scans.depot_dwell_times, scans.DEPOT_DWELL_TIMES_SQL),
+    (scans.device_sessions, scans.DEVICE_SESSIONS_SQL),
+    (scans.stuck_parcels, scans.STUCK_PARCELS_SQL),
+    (scans.first_attempt_delivery_rate, scans.FIRST_ATTEMPT_DELIVERY_RATE_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, sample, job, sql):
+    tables = f"{data_root}/{sample}"
+    got = rows(job(spark, tables).collect())
+    con = duck(tables)
+    if job is star.sql_query:
+        want = rows(con.execute(sql, star.SEGMENT_SPENDERS_DEFAULTS).fetchall())
+    else:
+        want = rows(con.execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_segment_spenders_matches_sql(spark, sf01):
+    got = rows(star.sql_query(spark, sf01).collect())
+    sql = star.SEGMENT_SPENDERS_SQL.replace(":start", "TIMESTAMP '1996-01-01'").replace(
+        ":end", "TIMESTAMP '1997-01-01'")
+    want = rows(duck(sf01).execute(sql).fetchall())
+    assert got == want
+
+
+def test_known_figures(spark, sf01):
+    rev = {(r.region, r.order_year): r for r in star.revenue_by_region(spark, sf01).collect()}
+    assert rev[("AFRICA", 1995)].n_lines == 1775
+    assert round(rev[("AFRICA", 1995)].revenue, 4) == 90245938.6647
+    checks = {r.check: r.n_failing for r in star.check_constraints(spark, sf01).collect()}
+    assert checks["orders_without_lines"] == 257
+    assert checks["ship_before_order"] == 29157
+    flags = star.filter_by_match(spark, sf01).where("NOT has_lines").count()
+    assert flags == 257
