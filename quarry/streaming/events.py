@@ -8,8 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StructType
-
 from quarry.session import output_path, prepare
 from quarry.sources.store import path_exists
 from quarry.sources.tables import schema
@@ -18,7 +16,7 @@ from quarry.streaming.common import file_stream, final_watermark, run_available
 LATENESS = "1 hour"
 WINDOW = "1 day"
 WINDOW_COLUMNS = ["window_start", "window_end", "event_type", "n_events", "total_value"]
-WINDOW_SCHEMA = StructType.fromDDL(
+WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, event_type string, n_events bigint, total_value double")
 
 
@@ -83,11 +81,15 @@ def dedup_events_stream(spark: SparkSession, source_dir: str, sink: str, checkpo
 
     Keys are remembered for a day of event time past the watermark; a replay older
     than that is below the watermark and dropped as late, so state stays bounded
-    while no event_id is ever emitted twice.
+    while no event_id is ever emitted twice. Rows without an event time are
+    de-duplicated by key alone.
     """
     src = file_stream(spark, source_dir, schema("events"), files_per_batch=files_per_batch)
-    src = src.withColumn("_et", F.col("ts").cast("timestamp")).withWatermark("_et", DEDUP_DELAY)
-    out = src.dropDuplicatesWithinWatermark(["event_id"]).drop("_et")
+    timed = src.where(F.col("ts").isNotNull()).withColumn("_et", F.col("ts").cast("timestamp"))
+    timed = timed.withWatermark("_et", DEDUP_DELAY).dropDuplicatesWithinWatermark(["event_id"]).drop("_et")
+    # Rows without an event time cannot expire by it; only they keep keys indefinitely.
+    untimed = src.where(F.col("ts").isNull()).dropDuplicates(["event_id"])
+    out = timed.unionByName(untimed)
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", sink).option("checkpointLocation", checkpoint))
     return spark.read.schema(schema("events")).parquet(sink)
