@@ -18,35 +18,30 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     Rows are ordered within (key, UTC day) only, so a key with a huge share of the
     rows (one busy device, one busy user) is spread over one task per day instead of
     one task for all its history. Sessions crossing midnight are stitched through a
-    small per-(key, day) summary.
+    small per-(key, day) summary: whether the day's first row continues the previous
+    day's last session, and the latest session start before the day.
     """
     gap = gap_seconds * 1_000_000
     t_us = F.unix_micros(F.col(ts).cast("timestamp"))
     base = df.withColumn("_t", t_us).withColumn("_d", F.floor(F.col("_t") / MICROS_PER_DAY))
 
-    # Last activity of the key before each day that has rows.
-    days = base.groupBy(key, "_d").agg(F.max("_t").alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_d")
-    days = days.withColumn("_prev_last", F.lag("_last").over(by_key)).drop("_last")
-
-    w = Window.partitionBy(key, "_d").orderBy("_t")
-    flagged = base.join(days, [key, "_d"], "left")
-    prev = F.coalesce(F.lag("_t").over(w), F.col("_prev_last"))
-    flagged = flagged.withColumn(
-        "_start_t", F.when(prev.isNull() | (F.col("_t") - prev > gap), F.col("_t"))
-    )
-    running = Window.partitionBy(key, "_d").orderBy("_t").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    flagged = flagged.withColumn("_in_day", F.max("_start_t").over(running))
-
-    # Sessions still open at the start of a day began on an earlier day.
-    starts = flagged.groupBy(key, "_d").agg(F.max("_start_t").alias("_day_start"))
-    before = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carry", F.max("_day_start").over(before)).drop("_day_start")
-
-    result = flagged.join(starts, [key, "_d"], "left")
-    start_us = F.coalesce(F.col("_in_day"), F.col("_carry"))
-    return result.withColumn(out, F.timestamp_micros(start_us)).drop(
-        "_t", "_d", "_prev_last", "_start_t", "_in_day", "_carry"
-    )
+    in_day = Window.partitionBy(key, "_d").orderBy("_t")
+    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("_t").over(in_day)
+    rows = base.withColumn("_inner", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), F.col("_t")))
+    rows = rows.withColumn("_run", F.max("_inner").over(running))
+
+    days = rows.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                                       F.max("_inner").alias("_inner_max"))
+    by_day = Window.partitionBy(key).orderBy("_d")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap))
+    day_last_start = F.coalesce(F.col("_inner_max"), F.when(F.col("_first_starts"), F.col("_first")))
+    days = days.withColumn("_carry", F.max(day_last_start).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    days = days.select(key, "_d", "_first", "_first_starts", "_carry")
+
+    joined = rows.join(days, [key, "_d"])
+    start = F.coalesce(F.col("_run"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
+    return joined.withColumn(out, F.timestamp_micros(start)).drop(
+        "_t", "_d", "_inner", "_run", "_first", "_first_starts", "_carry")

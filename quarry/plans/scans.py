@@ -25,7 +25,7 @@ from quarry.operators.percentiles import nearest_rank
 from quarry.operators.sessions import assign_sessions
 from quarry.plans.parcels import REFERENCE_ROWS, with_zone
 from quarry.session import output_path, prepare
-from quarry.sources.store import overwrite_partitions, read_back, write_table
+from quarry.sources.store import cluster_for_write, overwrite_partitions, read_back, write_table
 from quarry.sources.tables import read_table, schema
 
 # Scans stamped before this instant come from device clocks that were reset.
@@ -112,7 +112,7 @@ def backfill_days(spark: SparkSession, scans: DataFrame, parcels: DataFrame, tab
     hi = ts_lit(f"{(last_day + dt.timedelta(days=1)).isoformat()} 00:00:00")
     window = scans.where((F.col("scanned_at") >= lo) & (F.col("scanned_at") < hi))
     fresh = ingest_scans_df(window, parcels)
-    overwrite_partitions(fresh, table, ["scan_day"])
+    overwrite_partitions(fresh, table, ["scan_day"], spread="scan_id")
     stored = spark.read.parquet(table)
     return stored.where(F.col("scan_day").between(F.lit(first_day), F.lit(last_day))).select(*INGEST_COLUMNS)
 
@@ -123,7 +123,7 @@ def backfill_scan_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     scans, parcels = read_table(spark, tables_dir, "scans"), read_table(spark, tables_dir, "parcels")
     table = output_path(spark, "backfill_scan_days")
-    write_table(ingest_scans_df(scans, parcels), table, partition_by=["scan_day"])
+    write_table(ingest_scans_df(scans, parcels), table, partition_by=["scan_day"], spread="scan_id")
     backfill_days(spark, scans, parcels, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return backfill_days(spark, scans, parcels, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
@@ -405,13 +405,20 @@ def depot_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate counts
 
 
-def approx_parcels_per_depot_day_df(scans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct parcels per depot and day. Copies of a scan
-    name the same parcel, so no de-duplication pass is needed; each group keeps a
-    fixed-size sketch that merges map-side."""
+def approx_parcels_per_depot_day_df(scans: DataFrame, lg_k: int = 13) -> DataFrame:
+    """Estimated distinct parcels per depot and day from HyperLogLog sketches
+    (Apache DataSketches, 2^lg_k buckets, about 1.2% relative standard error at 13).
+
+    The sketch keeps exact lists of hashed parcel ids while a group is small and
+    switches to fixed-size registers when it grows, so small depots are counted
+    exactly and a busy hub still uses bounded memory. Sketches merge map-side before
+    the shuffle (and can be stored and merged across days for dashboards). Copies of a
+    scan name the same parcel, so no de-duplication pass is needed.
+    """
     s = trusted(scans).where(F.col("depot_id").isNotNull())
+    sketch = F.hll_sketch_agg("parcel_id", lg_k)
     return s.groupBy("depot_id", utc_day(F.col("scanned_at")).alias("scan_day")).agg(
-        F.approx_count_distinct("parcel_id", rsd).cast("bigint").alias("n_parcels_est"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("n_parcels_est"))
 
 
 def approx_distinct_parcels_by_depot_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -578,10 +585,11 @@ def tracking_extract_df(parcels: DataFrame, scans: DataFrame, as_of: dt.date = E
 
 
 def write_shipper_folders(df: DataFrame, target: str) -> None:
-    """CSV with a header, one folder per shipper_id. Rows are spread over tasks by
-    parcel, not by shipper, so a very large shipper is written by many tasks in
-    parallel, each adding its own files to that shipper's folder."""
-    df.write.mode("errorifexists").option("header", "true").partitionBy("shipper_id").csv(target)
+    """CSV with a header, one folder per shipper_id. Rows are range-partitioned by
+    (shipper_id, parcel_id): small shippers share a task and get one file each, while
+    a very large shipper is split over several tasks writing into its folder in
+    parallel."""
+    cluster_for_write(df, ["shipper_id"], "parcel_id").write.mode("errorifexists").option("header", "true").partitionBy("shipper_id").csv(target)
 
 
 def shipper_tracking_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

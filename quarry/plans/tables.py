@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quarry.operators.compare import same_rows
 from quarry.session import output_path, prepare
+from quarry.sources.store import cluster_for_write
 from quarry.sources.tables import read_table, schema
 
 # ---------------------------------------------------------------- profile_columns
@@ -90,7 +91,9 @@ def read_json(spark: SparkSession, path: str, declared: StructType) -> DataFrame
     return spark.read.schema(declared).options(**JSON_OPTIONS).json(path)
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, by: str) -> None:
+def write_partitioned_parquet(df: DataFrame, path: str, by: str, spread: str | None = None) -> None:
+    if spread:
+        df = cluster_for_write(df, [by], spread)
     df.write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
@@ -103,7 +106,7 @@ def convert_orders(spark: SparkSession, orders: DataFrame, target: str) -> DataF
         StructType.fromDDL("order_year int").fields[0]])
     write_csv(src, f"{target}/csv")
     write_json(src, f"{target}/json")
-    write_partitioned_parquet(src, f"{target}/parquet", "order_year")
+    write_partitioned_parquet(src, f"{target}/parquet", "order_year", spread="o_orderkey")
     copies = {
         "csv": read_csv(spark, f"{target}/csv", declared),
         "json": read_json(spark, f"{target}/json", declared),

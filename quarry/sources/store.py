@@ -7,8 +7,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str], spread: str | None = None) -> DataFrame:
+    """Range-partition rows by the table's partition columns (then ``spread``) before a
+    partitioned write. Each task then holds a contiguous range of partition values, so
+    the output has about one file per partition value plus one per task instead of one
+    per task and value; a very large partition value still spans several tasks because
+    ``spread`` splits it."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*partition_by, *([spread] if spread else [])]
+    return df.repartitionByRange(n, *cols)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
+                mode: str = "errorifexists", spread: str | None = None) -> None:
+    """Write ``df`` as Parquet; partitioned tables are range-clustered first (see
+    ``cluster_for_write``) when a ``spread`` column is given."""
+    if partition_by and spread:
+        df = cluster_for_write(df, partition_by, spread)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -46,8 +61,10 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spread: str | None = None) -> None:
     """Replace only the partitions present in ``df``; all other partitions of the table
     keep their files untouched (dynamic partition overwrite)."""
+    if spread:
+        df = cluster_for_write(df, partition_by, spread)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_by).parquet(path)
