@@ -52,3 +52,22 @@ def hierarchy_rollup_df(depots: DataFrame, scans: DataFrame) -> DataFrame:
 def depot_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return hierarchy_rollup_df(read_table(spark, tables_dir, "depots"), read_table(spark, tables_dir, "scans"))
+
+
+DEPOT_HIERARCHY_ROLLUP_SQL = r"""
+WITH RECURSIVE anc(depot_id, ancestor, distance) AS (
+    SELECT depot_id, depot_id, 0 FROM depots
+    UNION ALL
+    SELECT a.depot_id, d.parent_depot_id, a.distance + 1 FROM anc a JOIN depots d ON a.ancestor = d.depot_id
+    WHERE d.parent_depot_id IS NOT NULL),
+own AS (SELECT depot_id, count(DISTINCT scan_id) AS n FROM scans
+        WHERE depot_id IS NOT NULL AND scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00' GROUP BY depot_id),
+info AS (SELECT a.depot_id, max(a.distance) AS depth,
+                string_agg(d.depot_code, '/' ORDER BY a.distance DESC) AS path
+         FROM anc a JOIN depots d ON d.depot_id = a.ancestor GROUP BY a.depot_id),
+tree AS (SELECT a.ancestor AS depot_id, count(*) - 1 AS n_descendants, coalesce(sum(own.n), 0) AS n_scans_tree
+         FROM anc a LEFT JOIN own ON own.depot_id = a.depot_id GROUP BY a.ancestor)
+SELECT d.depot_id, CAST(info.depth AS INT) AS depth, info.path, tree.n_descendants,
+       coalesce(own.n, 0) AS n_scans_own, tree.n_scans_tree
+FROM depots d JOIN info USING (depot_id) JOIN tree USING (depot_id) LEFT JOIN own USING (depot_id)
+"""

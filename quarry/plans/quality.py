@@ -56,3 +56,21 @@ def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return integrity_checks_df(*(read_table(spark, tables_dir, t) for t in
                                  ("depots", "shippers", "shipper_updates", "parcels", "scans")))
+
+
+REFERENCE_INTEGRITY_SQL = r"""
+SELECT 'scans_unknown_parcel' AS "check", (SELECT count(DISTINCT scan_id) FROM scans s
+    WHERE NOT EXISTS (SELECT 1 FROM parcels p WHERE p.parcel_id = s.parcel_id)) AS n_failing
+UNION ALL SELECT 'scans_unknown_depot', (SELECT count(DISTINCT scan_id) FROM scans s WHERE depot_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM depots d WHERE d.depot_id = s.depot_id))
+UNION ALL SELECT 'parcels_unknown_shipper', (SELECT count(*) FROM parcels p
+    WHERE NOT EXISTS (SELECT 1 FROM shippers s WHERE s.shipper_id = p.shipper_id)
+      AND NOT EXISTS (SELECT 1 FROM shipper_updates u WHERE u.shipper_id = p.shipper_id))
+UNION ALL SELECT 'parcels_unknown_depot', (SELECT count(*) FROM parcels p
+    WHERE NOT EXISTS (SELECT 1 FROM depots d WHERE d.depot_id = p.origin_depot_id)
+       OR (p.dest_depot_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM depots d WHERE d.depot_id = p.dest_depot_id)))
+UNION ALL SELECT 'scan_rows_repeated', (SELECT count(*) - count(DISTINCT scan_id) FROM scans)
+UNION ALL SELECT 'change_rows_repeated', (SELECT count(*) - count(DISTINCT change_id) FROM shipper_updates)
+UNION ALL SELECT 'shipper_accounts_repeated', (SELECT coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM shippers GROUP BY upper(trim(account_ref)) HAVING count(*) > 1))
+"""

@@ -703,3 +703,96 @@ SELECT p.dest_depot_id, CAST(date_trunc('month', timezone('UTC', a.d)) AS DATE)
        count(*) FILTER (WHERE a.e IS NULL OR a.e > a.d) / count(*) AS rate
 FROM a JOIN parcels p USING (parcel_id) WHERE a.d IS NOT NULL GROUP BY 1, 2
 """
+
+EXCEPTION_REASONS_WEEKLY_SQL = r"""
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+e AS (SELECT CAST(date_trunc('week', timezone('UTC', scanned_at)) AS DATE) AS week,
+             CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                  THEN json_extract_string(payload, '$.reason') END AS reason
+      FROM first WHERE scan_type = 'EXCEPTION')
+SELECT week, count(*) FILTER (WHERE reason = 'recipient_absent') AS n_recipient_absent,
+       count(*) FILTER (WHERE reason = 'address_not_found') AS n_address_not_found,
+       count(*) FILTER (WHERE reason = 'damaged') AS n_damaged,
+       count(*) FILTER (WHERE reason = 'refused') AS n_refused,
+       count(*) FILTER (WHERE reason IS NULL OR reason NOT IN
+                        ('recipient_absent', 'address_not_found', 'damaged', 'refused')) AS n_other,
+       count(*) AS n_total
+FROM e GROUP BY week
+"""
+
+SCAN_ORDER_ANOMALIES_SQL = r"""
+WITH u AS (SELECT s.*, p.created_at FROM scans s JOIN parcels p USING (parcel_id)
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+g AS (SELECT * FROM u WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'),
+o AS (SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY scanned_at, scan_id) AS pos FROM g),
+fd AS (SELECT parcel_id, min(pos) FILTER (WHERE scan_type = 'DELIVERED') AS dpos,
+              arg_min(scan_type, pos) AS first_scan_type,
+              count(*) FILTER (WHERE scanned_at < created_at) AS n_before_created FROM o GROUP BY parcel_id),
+na AS (SELECT o.parcel_id, count(*) FILTER (WHERE o.pos > fd.dpos) AS n_after FROM o JOIN fd USING (parcel_id)
+       GROUP BY o.parcel_id),
+bad AS (SELECT parcel_id, count(*) FILTER (WHERE scanned_at < TIMESTAMPTZ '2024-12-01 00:00:00+00') AS n_bad
+        FROM u GROUP BY parcel_id),
+r AS (SELECT bad.parcel_id, fd.first_scan_type, bad.n_bad AS n_bad_clock,
+             coalesce(fd.n_before_created, 0) AS n_before_created, coalesce(na.n_after, 0) AS n_after_delivered
+      FROM bad LEFT JOIN fd USING (parcel_id) LEFT JOIN na USING (parcel_id))
+SELECT * FROM r WHERE n_bad_clock > 0 OR n_before_created > 0 OR n_after_delivered > 0
+   OR (first_scan_type IS NOT NULL AND first_scan_type <> 'PICKUP')
+"""
+
+LOW_BATTERY_DEVICES_SQL = r"""
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+b AS (SELECT device_id, scanned_at, scan_id, depot_id,
+             CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN
+                  CASE TRY_CAST(json_extract(payload, '$.v') AS INT)
+                       WHEN 1 THEN TRY_CAST(json_extract(payload, '$.battery') AS INT)
+                       WHEN 2 THEN TRY_CAST(json_extract(payload, '$.batt') AS INT) END END AS battery
+      FROM first),
+l AS (SELECT * FROM b WHERE battery IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY scanned_at DESC, scan_id DESC) = 1)
+SELECT device_id, battery, scanned_at AS last_scanned_at, depot_id AS last_depot_id FROM l WHERE battery < 15
+"""
+
+DEPOT_WEEKLY_TREND_SQL = r"""
+WITH u AS (SELECT * FROM scans WHERE depot_id IS NOT NULL
+             AND scanned_at >= TIMESTAMPTZ '2024-12-30 00:00:00+00' AND scanned_at < TIMESTAMPTZ '2025-07-07 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+c AS (SELECT depot_id, CAST(date_trunc('week', timezone('UTC', scanned_at)) AS DATE) AS week, count(*) AS n
+      FROM u GROUP BY ALL),
+cal AS (SELECT depot_id, CAST(unnest(generate_series(DATE '2024-12-30', DATE '2025-06-30', INTERVAL 7 DAY)) AS DATE)
+               AS week FROM depots),
+f AS (SELECT cal.depot_id, cal.week, coalesce(c.n, 0) AS n_scans FROM cal LEFT JOIN c USING (depot_id, week))
+SELECT depot_id, week, n_scans, lag(n_scans) OVER w AS prev_n_scans,
+       CASE WHEN lag(n_scans) OVER w <> 0 THEN 100.0 * (n_scans - lag(n_scans) OVER w) / lag(n_scans) OVER w END
+           AS change_pct,
+       avg(n_scans) OVER (PARTITION BY depot_id ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS avg_4w
+FROM f WINDOW w AS (PARTITION BY depot_id ORDER BY week)
+"""
+
+ENRICH_SCANS_SQL = r"""
+WITH u AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1)
+SELECT u.scan_id, u.parcel_id, u.scan_type, u.scanned_at, u.depot_id, h.country AS depot_country, p.shipper_id,
+       p.origin_depot_id, p.dest_depot_id, lower(trim(p.service)) AS service,
+       CASE WHEN o.country IS NOT NULL AND t.country IS NOT NULL THEN o.country || '-' || t.country END AS lane
+FROM u LEFT JOIN parcels p USING (parcel_id) LEFT JOIN depots h ON u.depot_id = h.depot_id
+LEFT JOIN depots o ON p.origin_depot_id = o.depot_id LEFT JOIN depots t ON p.dest_depot_id = t.depot_id
+"""
+
+TRANSIT_TIME_PERCENTILES_SQL = r"""
+WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+a AS (SELECT parcel_id, min(scanned_at) FILTER (WHERE scan_type = 'PICKUP') AS pu,
+             min(scanned_at) FILTER (WHERE scan_type = 'DELIVERED') AS de FROM first GROUP BY parcel_id),
+t AS (SELECT lower(trim(p.service)) AS service,
+             CASE WHEN o.country IS NOT NULL AND d.country IS NOT NULL THEN
+                  CASE WHEN o.country = d.country THEN 'domestic' ELSE 'international' END END AS zone,
+             (epoch_us(a.de) - epoch_us(a.pu)) / 3600e6 AS h
+      FROM parcels p JOIN a USING (parcel_id) LEFT JOIN depots o ON p.origin_depot_id = o.depot_id
+      LEFT JOIN depots d ON p.dest_depot_id = d.depot_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY service, zone ORDER BY h) AS k,
+             count(*) OVER (PARTITION BY service, zone) AS n FROM t WHERE h >= 0)
+SELECT service, zone, any_value(n) AS n_parcels,
+       min(h) FILTER (WHERE k >= ceil(0.5 * n)) AS p50_hours, min(h) FILTER (WHERE k >= ceil(0.9 * n)) AS p90_hours
+FROM r GROUP BY service, zone
+"""

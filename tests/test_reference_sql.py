@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import events, parcels, scans, star
+from quarry.plans import events, network, parcels, quality, scans, shippers, star
 from tests.helpers import duck, rows
 
 CASES = [
@@ -33,6 +33,19 @@ CASES = [
     (scans.device_sessions, scans.DEVICE_SESSIONS_SQL),
     (scans.stuck_parcels, scans.STUCK_PARCELS_SQL),
     (scans.first_attempt_delivery_rate, scans.FIRST_ATTEMPT_DELIVERY_RATE_SQL),
+    (shippers.ingest_shippers, shippers.INGEST_SHIPPERS_SQL),
+    (shippers.dedupe_shipper_accounts, shippers.DEDUPE_SHIPPER_ACCOUNTS_SQL),
+    (parcels.ingest_parcels, parcels.INGEST_PARCELS_SQL),
+    (parcels.parcel_billing, parcels.PARCEL_BILLING_SQL),
+    (parcels.lane_volume_matrix, parcels.LANE_VOLUME_MATRIX_SQL),
+    (scans.exception_reasons_weekly, scans.EXCEPTION_REASONS_WEEKLY_SQL),
+    (scans.scan_order_anomalies, scans.SCAN_ORDER_ANOMALIES_SQL),
+    (scans.low_battery_devices, scans.LOW_BATTERY_DEVICES_SQL),
+    (scans.depot_weekly_trend, scans.DEPOT_WEEKLY_TREND_SQL),
+    (scans.enrich_scans, scans.ENRICH_SCANS_SQL),
+    (scans.transit_time_percentiles, scans.TRANSIT_TIME_PERCENTILES_SQL),
+    (network.depot_hierarchy_rollup, network.DEPOT_HIERARCHY_ROLLUP_SQL),
+    (quality.reference_integrity, quality.REFERENCE_INTEGRITY_SQL),
 ]
 
 
@@ -42,10 +55,7 @@ def test_matches_reference_sql(spark, data_root, sample, job, sql):
     tables = f"{data_root}/{sample}"
     got = rows(job(spark, tables).collect())
     con = duck(tables)
-    if job is star.sql_query:
-        want = rows(con.execute(sql, star.SEGMENT_SPENDERS_DEFAULTS).fetchall())
-    else:
-        want = rows(con.execute(sql).fetchall())
+    want = rows(con.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
 
