@@ -796,3 +796,49 @@ SELECT service, zone, any_value(n) AS n_parcels,
        min(h) FILTER (WHERE k >= ceil(0.5 * n)) AS p50_hours, min(h) FILTER (WHERE k >= ceil(0.9 * n)) AS p90_hours
 FROM r GROUP BY service, zone
 """
+
+PAYLOAD_OBJECT = "(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)"
+
+INGEST_SCANS_SQL = r"""
+WITH u AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+o AS (SELECT *, """ + PAYLOAD_OBJECT + r""" AS ok,
+             CASE WHEN """ + PAYLOAD_OBJECT + r""" THEN TRY_CAST(json_extract(payload, '$.v') AS INT) END AS v
+      FROM u)
+SELECT scan_id, parcel_id, depot_id, scan_type, scanned_at, received_at,
+       CAST(timezone('UTC', scanned_at) AS DATE) AS scan_day, device_id,
+       CASE WHEN payload IS NOT NULL THEN ok END AS payload_ok, v AS payload_version,
+       CASE WHEN v = 1 THEN TRY_CAST(json_extract(payload, '$.battery') AS INT)
+            WHEN v = 2 THEN TRY_CAST(json_extract(payload, '$.batt') AS INT) END AS battery,
+       CASE WHEN ok THEN TRY_CAST(json_extract(payload, '$.temp_c') AS DOUBLE) END AS temp_c,
+       CASE WHEN ok THEN json_extract_string(payload, '$.reason') END AS reason,
+       CASE WHEN ok THEN TRY_CAST(json_extract(payload, '$.sig') AS BOOLEAN) END AS signed,
+       scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00' AND scanned_at <= received_at AS clock_ok,
+       parcel_id IN (SELECT parcel_id FROM parcels) AS known_parcel
+FROM o
+"""
+
+BACKFILL_SCAN_DAYS_SQL = ("SELECT * FROM (" + INGEST_SCANS_SQL +
+                          ") WHERE scan_day BETWEEN DATE '2025-03-01' AND DATE '2025-03-07'")
+
+PAYLOAD_KEY_PROFILE_SQL = r"""
+WITH u AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+o AS (SELECT *, """ + PAYLOAD_OBJECT + r""" AS ok, CAST(timezone('UTC', scanned_at) AS DATE) AS day FROM u),
+k AS (SELECT CAST(trunc(TRY_CAST(json_extract(payload, '$.v') AS DOUBLE)) AS INT) AS version,
+             unnest(json_keys(payload)) AS key, day FROM o WHERE ok
+      UNION ALL SELECT NULL, NULL, day FROM o WHERE payload IS NOT NULL AND NOT ok
+      UNION ALL SELECT NULL, '<null>', day FROM o WHERE payload IS NULL)
+SELECT version, key, count(*) AS n_scans, min(day) AS first_day, max(day) AS last_day FROM k GROUP BY ALL
+"""
+
+DEPOT_HOURLY_LOAD_PROFILE_SQL = r"""
+WITH u AS (SELECT * FROM scans WHERE depot_id IS NOT NULL AND scanned_at >= TIMESTAMPTZ '2025-01-06 00:00:00+00'
+             AND scanned_at < TIMESTAMPTZ '2025-06-30 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+c AS (SELECT depot_id, CAST(isodow(timezone('UTC', scanned_at)) AS INT) AS weekday,
+             CAST(hour(timezone('UTC', scanned_at)) AS INT) AS hour, count(*) AS n FROM u GROUP BY ALL),
+s AS (SELECT depot_id, unnest(generate_series(0, 167)) AS slot FROM (SELECT DISTINCT depot_id FROM c)),
+f AS (SELECT s.depot_id, CAST(slot // 24 + 1 AS INT) AS weekday, CAST(slot % 24 AS INT) AS hour FROM s)
+SELECT f.depot_id, f.weekday, f.hour, coalesce(c.n, 0) AS n_scans, coalesce(c.n, 0) / 25.0 AS avg_per_week,
+       coalesce(c.n, 0) / max(coalesce(c.n, 0)) OVER (PARTITION BY f.depot_id) AS peak_share
+FROM f LEFT JOIN c USING (depot_id, weekday, hour)
+"""

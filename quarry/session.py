@@ -14,16 +14,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Keeps large streaming state (e.g. all keys seen by an exact de-duplication) on local
+# disk of the executors instead of the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on and make sure a checkpoint folder exists.
 
     All timestamps in the data are UTC instants; day, hour and week boundaries are UTC.
+    Streaming state uses RocksDB unless the session already names a state store.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     checkpoint_root(spark)
     return spark
 

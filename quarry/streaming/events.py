@@ -72,24 +72,32 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_counts_stream(spark, tables_dir, f"{base}/sink", f"{base}/checkpoint", glob="events.parquet")
 
 
-DEDUP_DELAY = "1 day"
-
-
 def dedup_events_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, horizon: str | None = None) -> DataFrame:
     """Pass on each event_id once as files arrive, appending to a Parquet sink.
 
-    Keys are remembered for a day of event time past the watermark; a replay older
-    than that is below the watermark and dropped as late, so state stays bounded
-    while no event_id is ever emitted twice. Rows without an event time are
-    de-duplicated by key alone.
+    By default every event_id ever passed on is kept in the streaming state (RocksDB
+    when configured by ``quarry.session.prepare``), so a replay is dropped however late
+    it comes and whatever its event time, including rows without one. With
+    ``horizon`` (e.g. "1 day") keys are instead forgotten once the event-time watermark
+    is that far past them, bounding the state for sources whose event times are
+    reliable; a replay older than the watermark is then dropped as late.
     """
     src = file_stream(spark, source_dir, schema("events"), files_per_batch=files_per_batch)
-    timed = src.where(F.col("ts").isNotNull()).withColumn("_et", F.col("ts").cast("timestamp"))
-    timed = timed.withWatermark("_et", DEDUP_DELAY).dropDuplicatesWithinWatermark(["event_id"]).drop("_et")
-    # Rows without an event time cannot expire by it; only they keep keys indefinitely.
-    untimed = src.where(F.col("ts").isNull()).dropDuplicates(["event_id"])
-    out = timed.unionByName(untimed)
+    if horizon:
+        timed = src.withColumn("_et", F.col("ts").cast("timestamp")).withWatermark("_et", horizon)
+        out = timed.dropDuplicatesWithinWatermark(["event_id"]).drop("_et")
+    else:
+        out = src.dropDuplicates(["event_id"])
     run_available(out.writeStream.format("parquet").outputMode("append")
                   .option("path", sink).option("checkpointLocation", checkpoint))
     return spark.read.schema(schema("events")).parquet(sink)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STREAM_WINDOW_COUNTS_SQL = r"""
+SELECT time_bucket(INTERVAL 1 DAY, ts) AS window_start, time_bucket(INTERVAL 1 DAY, ts) + INTERVAL 1 DAY AS window_end,
+       event_type, count(*) AS n_events, sum(value) AS total_value
+FROM events WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import events, network, parcels, quality, scans, shippers, star
+from quarry.streaming import events as stream_events
+from quarry.streaming import scans as stream_scans
 from tests.helpers import duck, rows
 
 CASES = [
@@ -46,6 +48,17 @@ CASES = [
     (scans.transit_time_percentiles, scans.TRANSIT_TIME_PERCENTILES_SQL),
     (network.depot_hierarchy_rollup, network.DEPOT_HIERARCHY_ROLLUP_SQL),
     (quality.reference_integrity, quality.REFERENCE_INTEGRITY_SQL),
+    (scans.ingest_scans, scans.INGEST_SCANS_SQL),
+    (scans.backfill_scan_days, scans.BACKFILL_SCAN_DAYS_SQL),
+    (scans.payload_key_profile, scans.PAYLOAD_KEY_PROFILE_SQL),
+    (scans.depot_hourly_load_profile, scans.DEPOT_HOURLY_LOAD_PROFILE_SQL),
+    (parcels.currency_exposure_monthly, parcels.CURRENCY_EXPOSURE_MONTHLY_SQL),
+    (parcels.shipper_monthly_billing, parcels.SHIPPER_MONTHLY_BILLING_SQL),
+    (stream_scans.stream_scan_dedup, stream_scans.STREAM_SCAN_DEDUP_SQL),
+    (stream_scans.stream_scan_counts, stream_scans.STREAM_SCAN_COUNTS_SQL),
+    (stream_scans.stream_parcel_status, stream_scans.STREAM_PARCEL_STATUS_SQL),
+    (stream_scans.incremental_depot_rollup, scans.DEPOT_DAILY_THROUGHPUT_SQL),
+    (stream_events.stream_window_counts, stream_events.STREAM_WINDOW_COUNTS_SQL),
 ]
 
 
