@@ -34,3 +34,12 @@ def exact_copies_df(documents: DataFrame) -> DataFrame:
 def deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return exact_copies_df(read_table(spark, tables_dir, "documents"))
+
+
+DEDUPLICATE_SQL = r"""
+WITH k AS (SELECT *, regexp_replace(text, '^\s+|\s+$', '', 'g') AS key FROM documents WHERE text IS NOT NULL),
+g AS (SELECT *, count(*) OVER (PARTITION BY key) AS n, row_number() OVER (PARTITION BY key ORDER BY doc_id) AS r FROM k)
+SELECT doc_id, text, lang, source, n_chars, n AS n_copies FROM g WHERE r = 1
+UNION ALL
+SELECT doc_id, text, lang, source, n_chars, 1 FROM documents WHERE text IS NULL
+"""

@@ -206,3 +206,17 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_
        coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_value
 FROM n GROUP BY user_id, sn
 """
+
+
+FLATTEN_NESTED_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM events),
+o AS (SELECT *, CASE WHEN json_valid(props) THEN json_type(props) = 'OBJECT' ELSE false END AS ok FROM e),
+k AS (SELECT event_id, ts, event_type, props, unnest(json_keys(props)) AS prop_key FROM o
+      WHERE ok AND json_array_length(json_keys(props)) > 0)
+SELECT event_id, ts, event_type, prop_key,
+       CASE WHEN json_type(props, '$."' || prop_key || '"') = 'NULL' THEN NULL
+            ELSE json_extract_string(props, '$."' || prop_key || '"') END AS prop_value, true AS parsed
+FROM k
+UNION ALL
+SELECT event_id, ts, event_type, NULL, NULL, ok FROM o WHERE NOT ok OR json_array_length(json_keys(props)) = 0
+"""

@@ -453,3 +453,23 @@ SELECT segment, month, total,
        total - lag(total) OVER (PARTITION BY segment ORDER BY month) AS change
 FROM f
 """
+
+
+STANDARDIZE_VALUES_SQL = r"""
+WITH c AS (
+    SELECT *, nullif(nfc_normalize(regexp_replace(regexp_replace(p_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '')
+                  AS n_name,
+              nullif(upper(nfc_normalize(regexp_replace(regexp_replace(p_brand, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))), '')
+                  AS n_brand,
+              nullif(upper(nfc_normalize(regexp_replace(regexp_replace(p_type, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))), '')
+                  AS n_type,
+              CASE WHEN p_size > 0 THEN p_size END AS n_size,
+              CASE WHEN NOT isnan(p_retailprice) AND NOT isinf(p_retailprice) AND p_retailprice >= 0
+                   THEN TRY_CAST(p_retailprice AS DECIMAL(12, 2)) END AS n_price
+    FROM part)
+SELECT p_partkey, n_name AS p_name, n_brand AS p_brand, n_type AS p_type, n_size AS p_size, n_price AS retail_price,
+       NOT (n_name IS NOT DISTINCT FROM p_name AND n_brand IS NOT DISTINCT FROM p_brand
+            AND n_type IS NOT DISTINCT FROM p_type AND n_size IS NOT DISTINCT FROM p_size
+            AND CAST(n_price AS DOUBLE) IS NOT DISTINCT FROM p_retailprice) AS changed
+FROM c
+"""

@@ -122,3 +122,18 @@ def convert_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return convert_orders(spark, read_table(spark, tables_dir, "orders"),
                           output_path(spark, "convert_format"))
+
+
+PROFILE_COLUMNS_SQL = r"""
+SELECT 1 AS position, 'c_custkey' AS column_name, 'bigint' AS data_type, count(*) AS n_rows,
+       count(*) - count(c_custkey) AS n_nulls, count(DISTINCT c_custkey) AS n_distinct,
+       CAST(min(c_custkey) AS VARCHAR) AS min_value, CAST(max(c_custkey) AS VARCHAR) AS max_value FROM customer
+UNION ALL SELECT 2, 'c_name', 'string', count(*), count(*) - count(c_name), count(DISTINCT c_name),
+       min(c_name), max(c_name) FROM customer
+UNION ALL SELECT 3, 'c_nationkey', 'int', count(*), count(*) - count(c_nationkey), count(DISTINCT c_nationkey),
+       CAST(min(c_nationkey) AS VARCHAR), CAST(max(c_nationkey) AS VARCHAR) FROM customer
+UNION ALL SELECT 4, 'c_acctbal', 'double', count(*), count(*) - count(c_acctbal), count(DISTINCT c_acctbal),
+       CAST(min(c_acctbal) AS VARCHAR), CAST(max(c_acctbal) AS VARCHAR) FROM customer
+UNION ALL SELECT 5, 'c_mktsegment', 'string', count(*), count(*) - count(c_mktsegment), count(DISTINCT c_mktsegment),
+       min(c_mktsegment), max(c_mktsegment) FROM customer
+"""

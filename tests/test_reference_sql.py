@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import events, network, parcels, quality, scans, shippers, star
+from quarry.plans import documents, events, network, parcels, quality, scans, shippers, star, tables
 from quarry.streaming import events as stream_events
 from quarry.streaming import scans as stream_scans
 from tests.helpers import duck, rows
@@ -59,6 +59,15 @@ CASES = [
     (stream_scans.stream_parcel_status, stream_scans.STREAM_PARCEL_STATUS_SQL),
     (stream_scans.incremental_depot_rollup, scans.DEPOT_DAILY_THROUGHPUT_SQL),
     (stream_events.stream_window_counts, stream_events.STREAM_WINDOW_COUNTS_SQL),
+    (star.standardize_values, star.STANDARDIZE_VALUES_SQL),
+    (documents.deduplicate, documents.DEDUPLICATE_SQL),
+    (events.flatten_nested, events.FLATTEN_NESTED_SQL),
+    (tables.profile_columns, tables.PROFILE_COLUMNS_SQL),
+    (shippers.apply_shipper_changes, shippers.APPLY_SHIPPER_CHANGES_SQL),
+    (shippers.compare_shipper_snapshots, shippers.COMPARE_SHIPPER_SNAPSHOTS_SQL),
+    (shippers.inactive_shippers, shippers.INACTIVE_SHIPPERS_SQL),
+    (shippers.shipper_history, shippers.SHIPPER_HISTORY_SQL),
+    (shippers.erase_deleted_shippers, shippers.ERASE_DELETED_SHIPPERS_SQL),
 ]
 
 
@@ -90,3 +99,30 @@ def test_known_figures(spark, sf01):
     assert checks["ship_before_order"] == 29157
     flags = star.filter_by_match(spark, sf01).where("NOT has_lines").count()
     assert flags == 257
+
+
+def test_network_reach_matches_bfs_over_legs(spark, sf01):
+    from collections import deque
+    legs = [(r.from_depot_id, r.to_depot_id) for r in scans.route_legs(spark, sf01).collect()]
+    adj = {}
+    for a, b in legs:
+        if a != b:
+            adj.setdefault(a, set()).add(b)
+    want = {}
+    for s0 in adj:
+        dist, q = {s0: 0}, deque([s0])
+        while q:
+            n = q.popleft()
+            for m in adj.get(n, ()):
+                if m not in dist:
+                    dist[m] = dist[n] + 1
+                    q.append(m)
+        want.update({(s0, t): h for t, h in dist.items() if t != s0})
+    got = {(r.from_depot_id, r.to_depot_id): r.hops for r in network.depot_network_reach(spark, sf01).collect()}
+    assert got == want
+
+
+def test_format_round_trip_on_odd_rows(spark, data_root):
+    got = tables.convert_format(spark, f"{data_root}/odd")
+    src = spark.read.parquet(f"{data_root}/odd/orders.parquet")
+    assert got.count() == src.count()
