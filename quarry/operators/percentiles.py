@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.store import materialize
+
 
 
 def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
@@ -27,6 +29,8 @@ def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
     names = list(percents)
     v = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
+    # Both passes read the values; compute them once.
+    v = materialize(v, "percentile-values")
 
     hist = v.groupBy(*groups, "_b").agg(F.count("*").alias("_c"))
     by_group = Window.partitionBy(*groups)

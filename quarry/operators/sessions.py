@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.store import materialize
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -30,6 +32,9 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     prev = F.lag("_t").over(in_day)
     rows = base.withColumn("_inner", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), F.col("_t")))
     rows = rows.withColumn("_run", F.max("_inner").over(running))
+    # Both the day summary and the final rows read this; keep one computed copy instead
+    # of repeating the upstream shuffles for each.
+    rows = materialize(rows, "sessions")
 
     days = rows.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                                        F.max("_inner").alias("_inner_max"))

@@ -19,15 +19,20 @@ def integrity_checks_df(depots: DataFrame, shippers: DataFrame, updates: DataFra
     shipper_ids = shippers.select(F.col("shipper_id").alias("_id")).unionByName(
         updates.select(F.col("shipper_id").alias("_id"))).distinct()
     scan_keys = scans.select("scan_id", "parcel_id", "depot_id").distinct()
+    known_parcel = parcel_ids.select(F.col("_id").alias("_kp"))
+    known_depot = F.broadcast(depot_ids.select(F.col("_id").alias("_kd")))
+    flagged = scan_keys.join(known_parcel, F.col("parcel_id") == F.col("_kp"), "left").join(
+        known_depot, F.col("depot_id") == F.col("_kd"), "left")
+    scan_refs = flagged.agg(
+        F.count_distinct(F.when(F.col("_kp").isNull(), F.col("scan_id"))).alias("parcel"),
+        F.count_distinct(F.when(F.col("depot_id").isNotNull() & F.col("_kd").isNull(), F.col("scan_id")))
+        .alias("depot"))
 
     def count(df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("n"))
 
-    unknown_parcel = count(scan_keys.join(parcel_ids, F.col("parcel_id") == F.col("_id"), "left_anti")
-                           .select("scan_id").distinct())
-    unknown_depot = count(scan_keys.where(F.col("depot_id").isNotNull())
-                          .join(depot_ids, F.col("depot_id") == F.col("_id"), "left_anti")
-                          .select("scan_id").distinct())
+    unknown_parcel = scan_refs.select(F.col("parcel").alias("n"))
+    unknown_depot = scan_refs.select(F.col("depot").alias("n"))
     unknown_shipper = count(parcels.join(shipper_ids, F.col("shipper_id") == F.col("_id"), "left_anti"))
     o = depot_ids.select(F.col("_id").alias("_o"), F.lit(True).alias("_ok_o"))
     d = depot_ids.select(F.col("_id").alias("_d"), F.lit(True).alias("_ok_d"))

@@ -30,6 +30,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint folder and
+    return a DataFrame reading it. Used where a plan reads one intermediate result
+    twice: one job writes it (unlike ``checkpoint()``, which computes its input a
+    second time to save it), and the lineage is cut for recovery."""
+    from quarry.session import output_path
+    spark = df.sparkSession
+    path = output_path(spark, f"stage-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
