@@ -26,7 +26,7 @@ from quarry.operators.sessions import assign_sessions
 from quarry.plans.parcels import REFERENCE_ROWS, with_zone
 from quarry.session import output_path, prepare
 from quarry.sources.store import cluster_for_write, overwrite_partitions, read_back, write_table
-from quarry.sources.tables import read_table, schema
+from quarry.sources.tables import read_table
 
 # Scans stamped before this instant come from device clocks that were reset.
 CLOCK_FLOOR = "2024-12-01 00:00:00"
@@ -609,7 +609,7 @@ def ingest_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_scan_files(spark, tables_dir, output_path(spark, "ingest_scans"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 PARCEL_JOURNEYS_SQL = """
 WITH first AS (SELECT * FROM scans WHERE scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
@@ -842,3 +842,10 @@ SELECT f.depot_id, f.weekday, f.hour, coalesce(c.n, 0) AS n_scans, coalesce(c.n,
        coalesce(c.n, 0) / max(coalesce(c.n, 0)) OVER (PARTITION BY f.depot_id) AS peak_share
 FROM f LEFT JOIN c USING (depot_id, weekday, hour)
 """
+
+SHIPPER_TRACKING_EXTRACT_SQL = "WITH j AS (" + PARCEL_JOURNEYS_SQL + r""")
+SELECT j.shipper_id, j.parcel_id, p.tracking_no, j.picked_up_at, j.delivered_at, j.transit_hours, j.n_scans,
+       j.n_exceptions, j.status
+FROM j JOIN parcels p USING (parcel_id)
+WHERE CAST(timezone('UTC', p.created_at) AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+"""

@@ -72,3 +72,16 @@ def run_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_views(spark, tables_dir, *CARRIER_TABLES)
     return run_script(spark, DELIVERY_BY_COUNTRY_SCRIPT, "delivery_by_country",
                       output_path(spark, "run_sql_script"))
+
+
+DELIVERY_BY_COUNTRY_SQL = r"""
+WITH delivered AS (
+    SELECT parcel_id, min(scanned_at) AS delivered_at FROM scans
+    WHERE scan_type = 'DELIVERED' AND scanned_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00' GROUP BY parcel_id)
+SELECT d.country AS origin_country, count(*) AS n_parcels, count(v.parcel_id) AS n_delivered,
+       count(v.parcel_id) / count(*) AS delivered_share,
+       quantile_cont(p.weight_g, 0.5) AS median_weight_g
+FROM parcels p JOIN depots d ON p.origin_depot_id = d.depot_id
+LEFT JOIN delivered v ON v.parcel_id = p.parcel_id
+GROUP BY d.country
+"""

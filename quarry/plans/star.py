@@ -473,3 +473,8 @@ SELECT p_partkey, n_name AS p_name, n_brand AS p_brand, n_type AS p_type, n_size
             AND CAST(n_price AS DOUBLE) IS NOT DISTINCT FROM p_retailprice) AS changed
 FROM c
 """
+
+
+# The analyst question with its default period bound, for checking the result.
+SEGMENT_SPENDERS_RESULT_SQL = SEGMENT_SPENDERS_SQL.replace(":start", "TIMESTAMP '1996-01-01'").replace(
+    ":end", "TIMESTAMP '1997-01-01'")

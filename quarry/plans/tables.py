@@ -137,3 +137,10 @@ UNION ALL SELECT 4, 'c_acctbal', 'double', count(*), count(*) - count(c_acctbal)
 UNION ALL SELECT 5, 'c_mktsegment', 'string', count(*), count(*) - count(c_mktsegment), count(DISTINCT c_mktsegment),
        min(c_mktsegment), max(c_mktsegment) FROM customer
 """
+
+
+CONVERT_FORMAT_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority,
+       CAST(year(o_orderdate) AS INT) AS order_year
+FROM orders
+"""

@@ -94,7 +94,7 @@ def dedup_events_stream(spark: SparkSession, source_dir: str, sink: str, checkpo
     return spark.read.schema(schema("events")).parquet(sink)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 STREAM_WINDOW_COUNTS_SQL = r"""
 SELECT time_bucket(INTERVAL 1 DAY, ts) AS window_start, time_bucket(INTERVAL 1 DAY, ts) + INTERVAL 1 DAY AS window_end,

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import documents, events, network, parcels, quality, scans, shippers, star, tables
+from quarry.plans import documents, events, network, parcels, quality, scans, shippers, sql_script, star, tables
 from quarry.streaming import events as stream_events
 from quarry.streaming import scans as stream_scans
 from tests.helpers import duck, rows
@@ -68,12 +68,16 @@ CASES = [
     (shippers.inactive_shippers, shippers.INACTIVE_SHIPPERS_SQL),
     (shippers.shipper_history, shippers.SHIPPER_HISTORY_SQL),
     (shippers.erase_deleted_shippers, shippers.ERASE_DELETED_SHIPPERS_SQL),
+    (star.sql_query, star.SEGMENT_SPENDERS_RESULT_SQL),
+    (tables.convert_format, tables.CONVERT_FORMAT_SQL),
+    (scans.shipper_tracking_extract, scans.SHIPPER_TRACKING_EXTRACT_SQL),
+    (sql_script.run_sql_script, sql_script.DELIVERY_BY_COUNTRY_SQL),
 ]
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, sample, job, sql):
+def test_matches_result_sql(spark, data_root, sample, job, sql):
     tables = f"{data_root}/{sample}"
     got = rows(job(spark, tables).collect())
     con = duck(tables)
@@ -82,14 +86,6 @@ def test_matches_reference_sql(spark, data_root, sample, job, sql):
     assert got == want
 
 
-def test_segment_spenders_matches_sql(spark, sf01):
-    got = rows(star.sql_query(spark, sf01).collect())
-    sql = star.SEGMENT_SPENDERS_SQL.replace(":start", "TIMESTAMP '1996-01-01'").replace(
-        ":end", "TIMESTAMP '1997-01-01'")
-    want = rows(duck(sf01).execute(sql).fetchall())
-    assert got == want
-
-
 def test_known_figures(spark, sf01):
     rev = {(r.region, r.order_year): r for r in star.revenue_by_region(spark, sf01).collect()}
     assert rev[("AFRICA", 1995)].n_lines == 1775
