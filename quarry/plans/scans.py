@@ -602,6 +602,47 @@ def shipper_tracking_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*EXTRACT_COLUMNS)
 
 
+# ---------------------------------------------------------------- device_clock_drift
+
+
+def clock_drift_df(scans: DataFrame) -> DataFrame:
+    """Per scanning device: how often its clock was reset (scans stamped before the
+    data floor) or ran ahead (scan time later than arrival at the carrier), and by how
+    much at most, to find devices whose clocks need fixing before their scans mislead
+    ordering and lateness reports. One aggregation keyed by device, combined map-side,
+    so a busy hub scanner is reduced before the shuffle. Only devices with at least
+    one reset or early clock are listed."""
+    s = unique_scans(scans, ["scan_id", "device_id", "scanned_at", "received_at"])
+    reset = F.col("scanned_at") < floor_ts()
+    ahead = ~reset & (F.col("scanned_at") > F.col("received_at"))
+    g = s.groupBy("device_id").agg(
+        F.count("*").alias("n_scans"),
+        F.count_if(reset).alias("n_reset"),
+        F.count_if(ahead).alias("n_ahead"),
+        F.max(F.when(ahead, minutes_between(F.col("scanned_at"), F.col("received_at")))).alias("max_ahead_minutes"),
+        F.max(F.when(~reset, F.col("scanned_at"))).alias("last_trusted_scan_at"))
+    return g.where((F.col("n_reset") > 0) | (F.col("n_ahead") > 0)).withColumn(
+        "share_bad", (F.col("n_reset") + F.col("n_ahead")) / F.col("n_scans"))
+
+
+def device_clock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return clock_drift_df(read_table(spark, tables_dir, "scans"))
+
+
+DEVICE_CLOCK_DRIFT_SQL = r"""
+WITH u AS (SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY received_at) = 1),
+f AS (SELECT *, scanned_at < TIMESTAMPTZ '2024-12-01 00:00:00+00' AS reset FROM u),
+g AS (SELECT device_id, count(*) AS n_scans, count(*) FILTER (WHERE reset) AS n_reset,
+             count(*) FILTER (WHERE NOT reset AND scanned_at > received_at) AS n_ahead,
+             max((epoch_us(scanned_at) - epoch_us(received_at)) / 60e6)
+                 FILTER (WHERE NOT reset AND scanned_at > received_at) AS max_ahead_minutes,
+             max(scanned_at) FILTER (WHERE NOT reset) AS last_trusted_scan_at
+      FROM f GROUP BY device_id)
+SELECT *, (n_reset + n_ahead) / n_scans AS share_bad FROM g WHERE n_reset > 0 OR n_ahead > 0
+"""
+
+
 def ingest_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the scan ingestion (the streaming form is in quarry.streaming)."""
     from quarry.streaming.scans import ingest_scan_files

@@ -72,6 +72,7 @@ CASES = [
     (tables.convert_format, tables.CONVERT_FORMAT_SQL),
     (scans.shipper_tracking_extract, scans.SHIPPER_TRACKING_EXTRACT_SQL),
     (sql_script.run_sql_script, sql_script.DELIVERY_BY_COUNTRY_SQL),
+    (scans.device_clock_drift, scans.DEVICE_CLOCK_DRIFT_SQL),
 ]
 
 
