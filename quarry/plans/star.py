@@ -181,8 +181,8 @@ def standardize_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_line_checks_df(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """A fixed list of data quality checks between orders and their line items, one row
-    (check, n_failing) each. Every check is an aggregate or an anti/inner join count;
-    the union is planned as one job."""
+    (check, n_failing) each: single-table aggregates plus one full outer join of line
+    items with orders for the cross-table checks; the union is planned as one job."""
     o_keys = orders.select("o_orderkey", "o_orderdate")
     line_stats = lineitem.agg(
         F.count("*").alias("rows"),
@@ -196,14 +196,17 @@ def order_line_checks_df(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
     order_repeats = orders.groupBy("o_orderkey").count().agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
-    unknown = lineitem.join(o_keys, F.col("l_orderkey") == F.col("o_orderkey"), "left_anti").agg(
-        F.count("*").alias("n"))
-    line_keys = lineitem.select("l_orderkey").where(F.col("l_orderkey").isNotNull()).distinct()
-    without = orders.join(line_keys, F.col("o_orderkey") == F.col("l_orderkey"), "left_anti").agg(
-        F.count("*").alias("n"))
-    early = lineitem.select("l_orderkey", "l_shipdate").join(
-        o_keys, F.col("l_orderkey") == F.col("o_orderkey")
-    ).where(F.col("l_shipdate") < F.col("o_orderdate")).agg(F.count("*").alias("n"))
+    # One full outer join answers the three cross-table checks, so line items are
+    # shuffled once by order key instead of once per check.
+    lines = lineitem.select("l_orderkey", "l_shipdate", F.lit(True).alias("_line"))
+    both = lines.join(o_keys.withColumn("_order", F.lit(True)), F.col("l_orderkey") == F.col("o_orderkey"), "full")
+    cross = both.agg(
+        F.count_if(F.col("_line") & F.col("_order").isNull()).alias("unknown"),
+        F.count_if(F.col("_order") & F.col("_line").isNull()).alias("without"),
+        F.count_if(F.col("l_shipdate") < F.col("o_orderdate")).alias("early"))
+    unknown = cross.select(F.col("unknown").alias("n"))
+    without = cross.select(F.col("without").alias("n"))
+    early = cross.select(F.col("early").alias("n"))
 
     def row(name: str, df: DataFrame, expr) -> DataFrame:
         return df.select(F.lit(name).alias("check"), expr.cast("bigint").alias("n_failing"))
