@@ -28,10 +28,12 @@ def unique_scans(scans: DataFrame, columns: Sequence[str] | None = None,
                  cluster_by: str | None = None) -> DataFrame:
     """Tracking scans once per ``scan_id``: the copy received first.
 
-    ``columns`` limits the carried columns (selected before the shuffle). With
-    ``cluster_by`` (e.g. ``parcel_id``, which every copy of a scan shares) the data is
-    shuffled once by that column, and later per-parcel windows or aggregations reuse
-    that partitioning instead of shuffling again.
+    ``columns`` limits the carried columns (selected before the shuffle). Without
+    ``cluster_by`` copies are folded map-side before the shuffle by scan_id. With
+    ``cluster_by`` (e.g. ``parcel_id``, which every copy of a scan shares) the rows are
+    shuffled once by that column and folded after it (copies are a few percent of the
+    rows), and later per-parcel windows, aggregations and joins reuse that
+    partitioning instead of shuffling again.
     """
     cols = list(columns or scans.columns)
     need = list(dict.fromkeys(["scan_id", "received_at", *cols]))
