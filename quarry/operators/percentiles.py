@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import bounded_broadcast
 from quarry.sources.store import materialize
 
 
@@ -58,8 +59,9 @@ def nearest_rank(df: DataFrame, groups: Sequence[str], value: str,
     )
 
     # Pass 2: only the rows inside target buckets (one bucket per group and percentile).
-    t = F.broadcast(targets.select(*[F.col(g).alias(f"_t_{g}") for g in groups],
-                                   F.col("_b").alias("_t_b"), "_name", "_k_in"))
+    # one row per (group, percentile): broadcast unless there are very many groups
+    t = bounded_broadcast(targets.select(*[F.col(g).alias(f"_t_{g}") for g in groups],
+                                         F.col("_b").alias("_t_b"), "_name", "_k_in"))
     cond = F.col("_b") == F.col("_t_b")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))

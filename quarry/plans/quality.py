@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codes import trim_upper
+from quarry.operators.joins import bounded_broadcast
 from quarry.session import prepare
 from quarry.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def integrity_checks_df(depots: DataFrame, shippers: DataFrame, updates: DataFra
         updates.select(F.col("shipper_id").alias("_id"))).distinct()
     scan_keys = scans.select("scan_id", "parcel_id", "depot_id").distinct()
     known_parcel = parcel_ids.select(F.col("_id").alias("_kp"))
-    known_depot = F.broadcast(depot_ids.select(F.col("_id").alias("_kd")))
+    known_depot = bounded_broadcast(depot_ids.select(F.col("_id").alias("_kd")))
     flagged = scan_keys.join(known_parcel, F.col("parcel_id") == F.col("_kp"), "left").join(
         known_depot, F.col("depot_id") == F.col("_kd"), "left")
     scan_refs = flagged.agg(
