@@ -46,6 +46,11 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created earlier in the same run."""
+    _fs_delete(spark, path)
+
+
 def _fs_delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
