@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.json import is_json_object, object_entries
 from quarry.functions.time import week_start
 from quarry.operators.compare import same_rows
+from quarry.operators.joins import salted_join
 from quarry.operators.sessions import assign_sessions
 from quarry.session import prepare
 from quarry.sources.tables import read_table
@@ -117,7 +118,8 @@ FUNNEL_STEPS = ["view", "signup", "purchase"]
 def funnel_df(events: DataFrame) -> DataFrame:
     """Users reaching view, then signup at or after the first view, then purchase at or
     after the first such signup. Each step is an aggregation to one row per user and a
-    join with the next step's events, so no user's events are gathered in one task."""
+    salted join with the next step's events, so even a user with a large share of the
+    events is joined by several tasks and then reduced map-side."""
     e = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
                      & F.col("event_type").isNotNull())
     reached = e.where(F.col("event_type") == FUNNEL_STEPS[0]).groupBy("user_id").agg(
@@ -125,7 +127,7 @@ def funnel_df(events: DataFrame) -> DataFrame:
     counts = [reached.agg(F.count("*").alias("n"))]
     for step in FUNNEL_STEPS[1:]:
         nxt = e.where(F.col("event_type") == step).select("user_id", "ts")
-        reached = nxt.join(reached, "user_id").where(F.col("ts") >= F.col("_at")).groupBy(
+        reached = salted_join(nxt, reached, "user_id").where(F.col("ts") >= F.col("_at")).groupBy(
             "user_id").agg(F.min("ts").alias("_at"))
         counts.append(reached.agg(F.count("*").alias("n")))
     rows = None

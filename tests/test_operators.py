@@ -136,3 +136,16 @@ def test_first_per_key(spark):
     df = spark.createDataFrame([(1, 5, "late"), (1, 2, "early"), (2, 9, "only"), (1, 2, "early")],
                                "k int, t int, v string")
     assert sorted(map(tuple, first_per_key(df, ["k"], ["t"]).collect())) == [(1, 2, "early"), (2, 9, "only")]
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from quarry.operators.joins import salted_join
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("cold", 1), (None, 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("none", "N")], "k string, tag string")
+    assert same_rows_list(salted_join(big, small, "k", buckets=8), big.join(small, "k"))
+
+
+def same_rows_list(a, b):
+    return sorted(map(tuple, a.select(*sorted(a.columns)).collect()), key=str) == sorted(
+        map(tuple, b.select(*sorted(b.columns)).collect()), key=str)
