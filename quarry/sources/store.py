@@ -85,3 +85,34 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spre
         df = cluster_for_write(df, partition_by, spread)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_by).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one job, below the shared checkpoint folder.
+
+    ``keep`` computes a DataFrame once and returns a reader of the written table, which
+    cuts the lineage, so a lost executor costs a re-read and not a re-computation.
+    ``result`` writes the job's own output. Leaving the ``with`` block removes every
+    intermediate table; only the result stays.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        from quarry.session import output_path
+        self.spark = spark
+        self._root = output_path(spark, f"work-{job}")
+        self._result = output_path(spark, job)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        _fs_delete(self.spark, self._root)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self._root}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(self._result)
+        return self.spark.read.schema(df.schema).parquet(self._result)
