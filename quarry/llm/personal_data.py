@@ -63,7 +63,7 @@ def passes_mod97(account: Column) -> Column:
         value = F.conv(char, 36, 10).cast("int")
         return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), add) == 1
 
 
 def _confirmed(kind: str, value: Column) -> Column:
@@ -72,17 +72,30 @@ def _confirmed(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(8, 15), "iban": passes_mod97(value)}[kind]
 
 
-def _placed(pieces: Column, found: Column) -> Column:
-    """Array of (start, end, value): each match behind the pieces and matches before it."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)").alias("out"))
+def _running_sum(values: Column) -> Column:
+    """Running sum of an array in log2(size) passes, each adding the value so many places
+    before. (Appending to an array one by one would take quadratic time.)"""
+    def add(sums: Column, step: Column) -> Column:
+        far = F.pow(F.lit(2), step).cast("int")
+        return F.transform(sums, lambda x, i: x + F.when(i >= far, F.get(sums, i - far)).otherwise(0))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["0"])
-        end = begin + F.length(pair["1"])
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(begin.alias("start"), end.alias("end"), pair["1"].alias("value")))).alias("out"))
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), values, add)
 
-    pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(found)), found, lambda a, b: F.struct(a.alias("0"), b.alias("1")))
-    return F.aggregate(pairs, start, add, lambda state: state["out"])
+
+def _scores(kind: Kind, pieces: Column, found: Column) -> Column:
+    """The score of each match; null if it fails its check. The context of a match is the
+    end of the piece before it."""
+    def weigh(piece: Column, value: Column) -> Column:
+        before = F.lower(F.substring(piece, -CONTEXT_CHARS, CONTEXT_CHARS))
+        score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_WEIGHT).otherwise(0.0) - F.when(before.rlike(kind.against), CONTEXT_WEIGHT).otherwise(0.0)
+        return F.when(_confirmed(kind.name, value), F.least(F.lit(1.0), score))
+
+    return F.zip_with(F.slice(pieces, F.lit(1), F.size(found)), found, weigh)
+
+
+def _matches(text: Column, kind: Kind) -> Column:
+    none = F.expr("cast(array() as array<string>)")
+    return F.when(text.rlike(kind.needs), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))).otherwise(none)
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -90,28 +103,24 @@ def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     points, the end exclusive, sorted by kind as in KINDS and then by start.
 
     Matches of one kind don't overlap; a match that fails its check is dropped. Words
-    within CONTEXT_CHARS before a find raise or lower its score. Null and empty texts have
+    up to CONTEXT_CHARS before a find, but after the last match, raise or lower its score. Null and empty texts have
     an empty array. A column named personal_data is replaced."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     out = documents.drop("personal_data")
-    no_text = F.expr("cast(array() as array<string>)")
-    columns = [c for c in out.columns]
-    hidden = lambda step, kind: f"__{step}_{kind.name}"
+    columns = out.columns
+    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
     # One step at a time, so that each pattern runs once.
-    out = out.withColumns({hidden("found", k): F.when(text.rlike(k.needs), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))).otherwise(no_text) for k in KINDS})
-    out = out.withColumns({hidden("pieces", k): F.when(F.size(hidden("found", k)) > 0, F.split(text, k.pattern, -1)).otherwise(no_text) for k in KINDS})
+    steps = {k: [F.col(f"__{step}_{k.name}") for step in ("found", "pieces", "ends", "scores")] for k in KINDS}
+    out = out.withColumns({f"__found_{k.name}": _matches(text, k) for k in KINDS})
+    out = out.withColumns({f"__pieces_{k.name}": F.when(F.size(steps[k][0]) > 0, F.split(text, k.pattern, -1)) for k in KINDS})
+    out = out.withColumns({f"__ends_{k.name}": _running_sum(F.zip_with(F.slice(steps[k][1], F.lit(1), F.size(steps[k][0])), steps[k][0], lambda a, b: F.length(a) + F.length(b)))
+                           for k in KINDS} | {f"__scores_{k.name}": _scores(k, *steps[k][1::-1]) for k in KINDS})
 
     def spans(kind: Kind) -> Column:
-        placed = F.filter(_placed(F.col(hidden("pieces", kind)), F.col(hidden("found", kind))), lambda s: _confirmed(kind.name, s["value"]))
-
-        def weighed(s: Column) -> Column:
-            begin = F.greatest(F.lit(0), s["start"] - CONTEXT_CHARS)
-            before = F.lower(F.substring(text, begin + 1, s["start"] - begin))
-            score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_WEIGHT).otherwise(0.0) - F.when(before.rlike(kind.against), CONTEXT_WEIGHT).otherwise(0.0)
-            return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.least(F.lit(1.0), score).alias("score"))
-
-        return F.when(F.size(hidden("found", kind)) > 0, F.transform(placed, weighed)).otherwise(
-            F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)"))
+        found, _, ends, scores = steps[kind]
+        placed = F.zip_with(F.zip_with(found, ends, lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"))), scores,
+                            lambda at, score: F.struct(F.lit(kind.name).alias("kind"), at["start"].alias("start"), at["end"].alias("end"), score.alias("score")))
+        return F.coalesce(F.filter(placed, lambda s: s["score"].isNotNull()), none)
 
     return out.select(*(F.col(f"`{c}`") for c in columns), F.concat(*(spans(k) for k in KINDS)).alias("personal_data"))
 
@@ -122,19 +131,18 @@ def span_text(spans: Column) -> Column:
 
 
 def mask_personal_data(documents: DataFrame, text_column: str = "text", least_score: float = 0.5) -> DataFrame:
-    """Replaces personal data in the texts by its kind, as in ``<email>``. Overlapping
-    finds are masked together, by the first one's kind. Finds that score lower stay.
-    Texts without finds, null texts and all other columns stay as they are."""
+    """Replaces personal data in the texts by its kind, as in ``<email>``, one kind after
+    the other. Finds that score lower stay. Texts without finds, null texts and all other
+    columns stay as they are."""
     columns = documents.columns
     text = F.col(text_column)
-    found = find_personal_data(documents, text_column).withColumn("personal_data", F.array_sort(
-        F.transform(F.filter("personal_data", lambda s: s["score"] >= least_score), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
-
-    def add(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        part = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(new, F.concat(state["out"], F.array(part))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    masked = F.aggregate("personal_data", start, add, lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("personal_data") > 0, masked).otherwise(text)).select(*(F.col(f"`{c}`") for c in columns))
+    out = documents
+    for kind in KINDS:
+        found, pieces, scores = F.col("__found"), F.col("__pieces"), F.col("__scores")
+        out = out.withColumn("__found", _matches(text, kind))
+        out = out.withColumn("__pieces", F.when(F.size("__found") > 0, F.split(text, kind.pattern, -1)))
+        out = out.withColumn("__scores", _scores(kind, pieces, found))
+        kept = F.zip_with(found, scores, lambda value, score: F.when(score >= least_score, f"<{kind.name}>").otherwise(value))
+        joined = F.array_join(F.zip_with(pieces, kept, lambda piece, mark: F.concat(piece, F.coalesce(mark, F.lit("")))), "")
+        out = out.withColumn(text_column, F.when(F.size("__found") > 0, joined).otherwise(text))
+    return out.select(*(F.col(f"`{c}`") for c in columns))

@@ -11,6 +11,7 @@ from quarry.llm.language import identify_language, learn_dictionaries
 from quarry.llm.nearest import top_inner_products
 from quarry.llm.pack import pack
 from quarry.llm.personal_data import find_personal_data, span_text
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.resample import resample
 from quarry.llm.toxicity import learn_lexicon, score_toxicity
 from quarry.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -88,3 +89,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(span_text(of(*base)), 256).alias("base_sha256"),
         span_text(F.col("personal_data")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat."""
+    return remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
