@@ -20,9 +20,10 @@ UNDETERMINED = "und"
 SAMPLE_TEXTS = 400  # texts a language for its dictionary
 DICTIONARY_BYTES = 64 * 1024
 MAX_LANGUAGES = 500
-LEVEL = 3
+LEVEL = 5
 SHORT_BYTES = 300  # shorter texts are encoded in several word orders
-MIN_MARGIN = 0.001  # of the best size; a narrower lead is rejected
+MIN_MARGIN = 0.0002  # of the best size; a narrower lead is rejected
+TOO_SHORT = 50  # bytes of letters below which a narrow lead says nothing
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -61,19 +62,21 @@ class Compressors:
     """One compressor for each language, built once in a task."""
 
     def __init__(self, dictionaries: dict[str, bytes]) -> None:
+        # short matches count, since syllables tell languages apart
+        settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, min_match=3, write_content_size=0)
         self._by_lang = {}
         for lang, content in dictionaries.items():
             if len(content) >= 8:
                 known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                known.precompute_compress(level=LEVEL)
-                self._by_lang[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False)
+                known.precompute_compress(compression_params=settings)
+                self._by_lang[lang] = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
-    def classify(self, text: str | None) -> tuple[str, float, float]:
-        """Language, score and margin. The score is the probability that the code lengths
-        imply; the margin is the lead over the next language, as a share of the best size."""
+    def classify(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score, and whether it is rejected. The score is the probability that the
+        code lengths imply."""
         words = letters(text)
         if not words or not self._by_lang:
-            return UNDETERMINED, 0.0, 0.0
+            return UNDETERMINED, 0.0, True
         forms = [words]
         if len(words) < SHORT_BYTES:  # whole bytes are too coarse for one short text
             parts = words.split()
@@ -82,13 +85,15 @@ class Compressors:
         sizes = sorted((sum(len(c.compress(x)) for x in forms) / len(forms), lang) for lang, c in self._by_lang.items())
         best = sizes[0][0]
         others = sum(2.0 ** max(-1000.0, 8 * (best - size)) for size, _ in sizes[1:])
-        return sizes[0][1], 1 / (1 + others), (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
+        narrow = len(sizes) > 1 and sizes[1][0] - best < MIN_MARGIN * best
+        return sizes[0][1], 1 / (1 + others), narrow and len(words) >= TOO_SHORT
 
 
 def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], text_column: str = "text") -> DataFrame:
     """Adds lang_pred, lang_score (0 to 1) and lang_rejected to every row, replacing
     columns of those names. Text that is null or has no letter is ``und`` with score 0.
-    Rejected are such texts and those whose best language leads by less than MIN_MARGIN.
+    Rejected are such texts and those whose best language leads by less than MIN_MARGIN,
+    unless they are shorter than TOO_SHORT.
     Ties go to the first language by name. Long texts are encoded whole."""
     known = documents.sparkSession.sparkContext.broadcast(dictionaries)
     added = {"lang_pred": pa.string(), "lang_score": pa.float64(), "lang_rejected": pa.bool_()}
@@ -100,7 +105,7 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], text
         compressors = Compressors(known.value)
         for batch in batches:
             found = [compressors.classify(text.as_py()) for text in batch.column(at)]
-            new = [[f[0] for f in found], [f[1] for f in found], [f[0] == UNDETERMINED or f[2] < MIN_MARGIN for f in found]]
+            new = [[f[0] for f in found], [f[1] for f in found], [f[2] for f in found]]
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, kind) for x, kind in zip(new, added.values()))], [*names, *added])
 
     schema = rest.selectExpr("*", "'' lang_pred", "0d lang_score", "false lang_rejected").schema

@@ -29,6 +29,7 @@ from quarry.sources.store import Workspace
 
 REPEAT_BYTES = 200
 SEED_BYTES = 100
+SEEDS = REPEAT_BYTES - SEED_BYTES + 1  # in each window
 FILTER_BITS = 26
 COMPARED_TOGETHER = 1_000_000  # windows, about, that a task compares before sending them on
 
@@ -40,6 +41,16 @@ def _scales(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, size), _powers(_BASE_INVERSE, size)
 
 
+def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Smallest or largest of each SEEDS neighbours, by doubling the width."""
+    wide, width = values, 1
+    while width * 2 <= SEEDS:
+        wide = choose(wide[:-width], wide[width:])
+        width *= 2
+    count = len(values) - SEEDS + 1
+    return choose(wide[:count], wide[SEEDS - width:SEEDS - width + count])
+
+
 class Runs:
     """Runs of windows with one representative, in a slice of texts."""
 
@@ -52,13 +63,10 @@ class Runs:
         if count <= 0 or lengths.max() < REPEAT_BYTES:
             self.row = self.start = self.length = np.zeros(0, np.int64)
             self.seed = self.hash = np.zeros(0, np.uint64)
+            self.periodic = np.zeros(0, bool)
             return
-        least = self.hashes(np.arange(len(data) - SEED_BYTES + 1), SEED_BYTES)
-        width, full = 1, REPEAT_BYTES - SEED_BYTES + 1
-        while width * 2 <= full:  # smallest of 1, 2, 4, ... neighbours
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        least = np.minimum(least[:count], least[full - width:full - width + count])
+        seeds = self.hashes(np.arange(len(data) - SEED_BYTES + 1), SEED_BYTES)
+        least = _sliding(np.minimum, seeds)
         row = np.repeat(np.arange(len(lengths)), lengths)[:count]
         inside = np.arange(count) + REPEAT_BYTES <= offsets[1:][row]  # windows don't cross texts
         at = np.flatnonzero(inside)
@@ -69,6 +77,11 @@ class Runs:
         self.length = np.diff(np.append(first, len(at)))
         self.row, self.seed = row[self.start], least[self.start]
         self.hash = self.hashes(self.start, self.length + REPEAT_BYTES - 1)
+        # Places that represent some window. Two neighbours with one value: the text has a
+        # short period there, so windows of one run may be equal.
+        most = _sliding(np.maximum, np.concatenate([np.zeros(SEEDS - 1, np.uint64), least, np.zeros(SEEDS - 1, np.uint64)]))
+        chosen = seeds[seeds == most]
+        self.periodic = np.isin(self.seed, chosen[1:][chosen[1:] == chosen[:-1]])
 
     def hashes(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return mix((self._sums[start + length] - self._sums[start]) * self._inverse[start] + np.uint64(1) * np.asarray(length).astype(np.uint64))
@@ -82,9 +95,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = Runs(data, offsets)
             pairs = np.stack([runs.seed, runs.hash], 1)
             _, first, n = np.unique(runs.hash, return_index=True, return_counts=True)
-            long_run = runs.length[first] > REPEAT_BYTES - SEED_BYTES + 1
             yield pa.RecordBatch.from_arrays([pa.array(pairs[first, 0].copy().view(np.int64)), pa.array(pairs[first, 1].copy().view(np.int64)),
-                                              pa.array(n), pa.array(long_run)], ["seed", "run", "n", "self"])
+                                              pa.array(n), pa.array(runs.periodic[first])], ["seed", "run", "n", "self"])
 
 
 def _runs(seeds):
