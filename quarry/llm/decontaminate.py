@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.filters import key_filter, maybe_member
-from quarry.llm.shingles import PUNCTUATION, shingled
+from quarry.llm.shingles import PUNCTUATION, distinct, shingled
 from quarry.sources.store import Workspace
 
 SHINGLE_WORDS = 5
@@ -34,7 +34,7 @@ def sketch_length(n_shingles: int) -> int:
 def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item in shingled(batch.column(1), SHINGLE_WORDS, PUNCTUATION):
-            tokens = np.unique(item.hashes)
+            tokens = distinct(item.hashes)
             n = len(tokens)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch.column(0)[item.row].as_py()] * n, pa.int64()), pa.array(np.full(n, n)),
@@ -49,7 +49,7 @@ def _document_hits(any_shingle, sketches):
             for doc in shingled(batch.column(1), SHINGLE_WORDS, PUNCTUATION):
                 hits = doc.hashes[maybe_member(any_shingle.value, doc.hashes)]
                 if len(hits) and maybe_member(sketches.value, hits).any():
-                    tokens.append(np.unique(hits).view(np.int64))
+                    tokens.append(distinct(hits).view(np.int64))
                     ids += [batch.column(0)[doc.row].as_py()] * len(tokens[-1])
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(tokens) if tokens else np.zeros(0, np.int64))], ["doc_id", "token"])
     return run

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.filters import key_filter, maybe_member
-from quarry.llm.shingles import mix, shingled
+from quarry.llm.shingles import distinct, mix, shingled
 from quarry.sources.store import Workspace
 
 SHINGLE_WORDS = 5
@@ -45,9 +45,8 @@ def _sets(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[tuple[ob
     for batch in batches:
         ids = batch.column(0)
         for doc in shingled(batch.column(1), SHINGLE_WORDS):
-            tokens = np.unique(doc.hashes)
-            # a sum of mixed hashes does not depend on their order
-            cls = int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
+            tokens = distinct(doc.hashes)
+            cls = int(mix(tokens.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
             if not repeats:
                 if cls in seen or not len(tokens):
                     continue
@@ -55,19 +54,14 @@ def _sets(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[tuple[ob
             yield ids[doc.row], tokens, cls
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(i, len(tokens), cls) for i, tokens, cls in _sets(iter([batch]), True)]
-        ids, sizes, classes = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array([i.as_py() for i in ids], pa.int64()), pa.array(sizes, pa.int64()),
-                                          pa.array(classes, pa.int64())], ["id", "n", "cls"])
-
+def _survey(share: float):
+    """A row (id, n, key) for each document with the size and fingerprint of its set, and a
+    row (n, key, frequent) for each token that is frequent in the task, with its count.
 
-def _count_frequent(share: float):
-    """Lossy counting: tokens whose share within the task is far below ``share`` may be
-    left out, so what a task holds and returns is bounded."""
+    Lossy counting: tokens whose share within the task is far below ``share`` may be left
+    out, so what a task holds and returns for them is bounded. Equal sets count once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, new, seen, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
+        keys, counts, new, seen, held, known = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0, set()
 
         def fold() -> tuple[np.ndarray, np.ndarray]:
             k, first = np.unique(np.concatenate([keys, *new]), return_inverse=True)
@@ -75,25 +69,33 @@ def _count_frequent(share: float):
             keep = c >= max(2, share * seen / 2)
             return k[keep], c[keep]
 
-        for _, tokens, _ in _sets(batches, False):
-            new.append(tokens)
-            seen += len(tokens)
-            held += len(tokens)
-            if held >= COUNT_TOKENS:
-                keys, counts = fold()
-                new, held = [], 0
+        for batch in batches:
+            ids, sizes, classes = [], [], []
+            for doc_id, tokens, cls in _sets(iter([batch]), True):
+                ids.append(doc_id.as_py())
+                sizes.append(len(tokens))
+                classes.append(cls)
+                if cls not in known:
+                    known.add(cls)
+                    new.append(tokens)
+                    seen += len(tokens)
+                    held += len(tokens)
+                    if held >= COUNT_TOKENS:
+                        keys, counts = fold()
+                        new, held = [], 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                                              pa.array(np.zeros(len(ids), bool))], ["id", "n", "key", "frequent"])
         keys, counts = fold()
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["token", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(counts), pa.array(keys.view(np.int64)), pa.array(np.ones(len(keys), bool))],
+                                         ["id", "n", "key", "frequent"])
     return run
 
 
-def _frequent_tokens(docs: DataFrame, n_tokens: int) -> np.ndarray:
-    """Sorted hashes of the frequent tokens. Any set of tokens gives the right result;
-    it only decides how well the index prunes."""
-    counted = docs.mapInArrow(_count_frequent(FREQUENT_SHARE), "token long, n long")
-    found = counted.groupBy("token").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= max(8.0, FREQUENT_SHARE * n_tokens)).select("token").toPandas()
-    return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
+def _frequent_tokens(survey: DataFrame, n_tokens: int) -> np.ndarray:
+    """Sorted hashes of the frequent tokens. Any set of tokens gives the right result; it
+    only decides how well the index prunes."""
+    found = survey.where("frequent").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(8.0, FREQUENT_SHARE * n_tokens)).select("key").toPandas()
+    return np.sort(found["key"].to_numpy(np.int64).view(np.uint64))
 
 
 def combinations(rare: int, tokens: np.ndarray, missing: int, level: int) -> np.ndarray:
@@ -218,10 +220,12 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     spark: SparkSession = documents.sparkSession
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     with Workspace(spark, "similar-documents") as work:
-        rows = work.keep(docs.mapInArrow(_describe, "id long, n long, cls long"), "rows")
+        survey = work.keep(docs.mapInArrow(_survey(FREQUENT_SHARE), "id long, n long, key long, frequent boolean"), "survey")
+        rows = survey.where("not frequent").select("id", "n", F.col("key").alias("cls"))
         n_tokens = rows.agg(F.sum("n")).first()[0] or 0
-        frequent = spark.sparkContext.broadcast(_frequent_tokens(docs, n_tokens))
-        shared = _shared_entries(docs.mapInArrow(_index(frequent), "entry long, cls long, combined boolean, plain boolean"), work)
+        frequent = spark.sparkContext.broadcast(_frequent_tokens(survey, n_tokens))
+        index = work.keep(docs.mapInArrow(_index(frequent), "entry long, cls long, combined boolean, plain boolean"), "index")
+        shared = _shared_entries(index, work)
 
         # Sets that share too few entries with all others together have no partner.
         per_set = shared.groupBy("cls").agg(F.count("*").alias("entries"), F.min("plain").alias("plain"))
@@ -242,7 +246,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         a, b = (at.select("entry", F.col("cls").alias(k), F.col("label").alias(f"label_{k}")) for k in "ab")
         across = a.join(b, "entry").where("a < b and label_a <> label_b").select("a", "b")
         across = work.keep(_promising(across, sizes).join(stars, ["a", "b"], "left_anti"), "pairs")
-        placed = components(links.union(_verify(across, docs, work)), work)
+        if not across.isEmpty():
+            placed = components(links.union(_verify(across, docs, work)), work)
 
         # Back to documents: the smallest id of each set, then of each component.
         named = rows.where("n > 0").groupBy("cls").agg(F.min("id").alias("least")).join(placed.withColumnRenamed("node", "cls"), "cls", "left")

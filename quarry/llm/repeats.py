@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.filters import key_filter, maybe_member
-from quarry.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, slices
+from quarry.llm.shingles import mix, powers, slices
 from quarry.sources.store import Workspace
 
 REPEAT_BYTES = 200
@@ -36,11 +35,6 @@ COMPARED_TOGETHER = 1_000_000  # windows, about, that a task compares before sen
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=2)
-def _scales(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-
-
 def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     """Smallest or largest of each SEEDS neighbours, by doubling the width."""
     wide, width = values, 1
@@ -55,9 +49,9 @@ class Runs:
     """Runs of windows with one representative, in a slice of texts."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        powers, self._inverse = (x[:len(data) + 1] for x in _scales(1 << int(len(data) + 1).bit_length()))
+        up, self._inverse = powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * powers[:-1], out=self._sums[1:])
+        np.cumsum(_CODES[data] * up[:-1], out=self._sums[1:])
         count = len(data) - REPEAT_BYTES + 1
         lengths = np.diff(offsets)
         if count <= 0 or lengths.max() < REPEAT_BYTES:

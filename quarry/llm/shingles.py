@@ -8,12 +8,13 @@ a difference of two sums. No Python object is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000  # text hashed at once; bounds memory at about 60 bytes a byte
+SLICE_BYTES = 400_000  # text hashed at once; bounds memory at about 60 bytes a byte
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but letters and digits.
@@ -39,15 +40,33 @@ class Shingled(NamedTuple):
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, dtype=np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.full((2, size), [[_BASE], [_BASE_INVERSE]], dtype=np.uint64)
+    steps[:, :1] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base of running sums, and of its inverse."""
+    up, down = _powers(1 << n.bit_length())
+    return up[:n], down[:n]
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted without repeats (several times faster than numpy's unique here)."""
+    hashes = np.sort(hashes)
+    keep = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=keep[1:])
+    return hashes[keep]
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -77,10 +96,10 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.
     before = np.concatenate(([False], inside[:-1]))
     starts = np.flatnonzero(inside & (~before | row_start))
     ends = np.flatnonzero(before & (~inside | row_start))
-    powers = _powers(_BASE, len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts])
+    np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
