@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ REPEAT_BYTES = 200
 SEED_BYTES = 100
 SEEDS = REPEAT_BYTES - SEED_BYTES + 1  # in each window
 FILTER_BITS = 26
+RUN_WINDOWS = 128  # longer runs are cut, so that a window's place fits in 7 bits
 COMPARED_TOGETHER = 1_000_000  # windows, about, that a task compares before sending them on
 
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -67,10 +69,12 @@ class Runs:
         new = np.ones(len(at), bool)
         new[1:] = (least[at[1:]] != least[at[:-1]]) | (row[at[1:]] != row[at[:-1]])
         first = np.flatnonzero(new)
+        new[np.flatnonzero((np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))) % RUN_WINDOWS == 0)] = True
+        first = np.flatnonzero(new)
         self.start = at[first]  # within the slice
         self.length = np.diff(np.append(first, len(at)))
         self.row, self.seed = row[self.start], least[self.start]
-        self.hash = self.hashes(self.start, self.length + REPEAT_BYTES - 1)
+        self.hash = self.hashes(self.start, self.length + REPEAT_BYTES - 1) & ~np.uint64(RUN_WINDOWS - 1)
         # Places that represent some window. Two neighbours with one value: the text has a
         # short period there, so windows of one run may be equal.
         most = _sliding(np.maximum, np.concatenate([np.zeros(SEEDS - 1, np.uint64), least, np.zeros(SEEDS - 1, np.uint64)]))
@@ -107,30 +111,33 @@ def _runs(seeds):
 
 
 def _windows(seeds):
-    """The windows of each different run: (window, run, place, known). Where a window repeats
-    among those that a task holds, that is known at once, and one of them is enough to
-    compare with other tasks; so a very common passage is not sent again and again."""
+    """The windows of each different run: (window, place), the place being the run's hash
+    with the number of the window in its last bits. Where a window repeats among those that
+    a task holds, that is known at once: its places come with keys of their own (odd), and
+    one of them also with the window, to compare with other tasks. So a very common passage
+    is not sent again and again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held, size = set(), [], 0
 
         def out() -> pa.RecordBatch:
-            window, run_, place = (np.concatenate([h[k] for h in held]) if held else np.zeros(0, np.uint64) for k in range(3))
-            _, first, inverse, n = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
-            known = n[inverse] > 1
-            spare = known.copy()
-            spare[first] = False
-            window = np.where(spare, mix(run_ + mix(place)), window)  # any key will do
-            return pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), pa.array(run_.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(known)],
-                                              ["window", "run", "place", "known"])
+            window, place = (np.concatenate([h[k] for h in held]) if held else np.zeros(0, np.uint64) for k in range(2))
+            order = np.argsort(window)
+            window, place = window[order], place[order]
+            new = np.ones(len(window), bool)
+            new[1:] = window[1:] != window[:-1]
+            known = ~new
+            known[:-1] |= ~new[1:]
+            keys = np.concatenate([window[new] & ~np.uint64(1), mix(place[known]) | np.uint64(1)])
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([place[new], place[known]]).view(np.int64))], ["window", "place"])
 
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 runs = Runs(data, offsets)
                 new = [i for i in np.flatnonzero(maybe_member(seeds.value, runs.seed)) if (h := int(runs.hash[i])) not in seen and not seen.add(h)]
                 length = runs.length[new]
-                place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-                held.append((runs.hashes(np.repeat(runs.start[new], length) + place, REPEAT_BYTES), np.repeat(runs.hash[new], length), place.astype(np.uint64)))
-                size += len(place)
+                number = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                held.append((runs.hashes(np.repeat(runs.start[new], length) + number, REPEAT_BYTES), np.repeat(runs.hash[new], length) | number.astype(np.uint64)))
+                size += len(number)
                 if size >= COMPARED_TOGETHER:
                     yield out()
                     held, size = [], 0
@@ -171,7 +178,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Texts count as UTF-8; null is empty. All repeats are judged on the input, so no copy
     of a repeated passage stays. ``n_spans`` counts the gaps, ``kept`` is the rest; where a
     cut splits a character, a replacement mark stands for it (the checksum is of the
-    bytes). Strings are told apart by 64-bit hashes."""
+    bytes). Strings are told apart by hashes of 57 bits or more."""
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
@@ -186,15 +193,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         whole = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run", F.lit(None).cast("array<int>").alias("places"))
 
         alike = Window.partitionBy("window")
-        place = F.struct("run", "place")
-        parts = (docs.select("text").mapInArrow(_windows(mixed), "window long, run long, place int, known boolean")
-                 .withColumns({"a": F.min(place).over(alike), "b": F.max(place).over(alike)}).where("known or a <> b")
-                 .groupBy("run").agg(F.collect_set("place").alias("places")))
+        parts = (docs.select("text").mapInArrow(_windows(mixed), "window long, place long")
+                 .withColumns({"a": F.min("place").over(alike), "b": F.max("place").over(alike)}).where("window & 1 = 1 or a <> b")
+                 .groupBy(F.col("place").bitwiseAND(~(RUN_WINDOWS - 1)).alias("run"))
+                 .agg(F.collect_set(F.col("place").bitwiseAND(RUN_WINDOWS - 1).cast("int")).alias("places")))
         found = work.keep(whole.union(parts.join(whole, "run", "left_anti")), "found")
         one = F.array(F.struct("start", "length"))
         single = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).cast("long").alias("length")))
         ranges = (runs.dropDuplicates(["text_key", "start"]).join(found, "run").select("text_key", F.when(F.col("places").isNull(), one).otherwise(single).alias("ranges"))
                   .groupBy("text_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
         ranges = work.keep(ranges, "ranges")
-        return work.result(keyed.join(ranges, "text_key", "left").select("doc_id", "text", "ranges").mapInArrow(
-            _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"))
+
+        # Texts without any repeat need not meet the ranges, so they are not shuffled.
+        with_ranges = spark.sparkContext.broadcast(key_filter(ranges, "text_key"))
+        touched = F.pandas_udf(lambda keys: pd.Series(maybe_member(with_ranges.value, keys.to_numpy())), "boolean")
+        keyed = keyed.withColumn("touched", touched("text_key"))
+        ranged = keyed.where("touched").join(ranges, "text_key", "left").select("doc_id", "text", "ranges")
+        clear = keyed.where("not touched").select("doc_id", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
+        schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+        return work.result(ranged.mapInArrow(_cut, schema).union(clear.mapInArrow(_cut, schema)))
