@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 10_000
-
 
 def shortest_hops(edges: DataFrame, work_dir: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """All pairs (src, dst) with dst reachable from src, src != dst, and ``hops``, the
@@ -25,7 +23,7 @@ def shortest_hops(edges: DataFrame, work_dir: str, src: str = "src", dst: str =
     e = spark.read.parquet(f"{work_dir}/edges")
     e.withColumn("hops", F.lit(1)).write.partitionBy("hops").parquet(f"{work_dir}/reach")
     hops = 1
-    while hops < MAX_ITERATIONS:
+    while True:
         known = spark.read.parquet(f"{work_dir}/reach")
         frontier = known.where(F.col("hops") == hops)
         step = frontier.alias("f").join(e.alias("e"), F.col("f._d") == F.col("e._s")).select(
@@ -44,16 +42,18 @@ def shortest_hops(edges: DataFrame, work_dir: str, src: str = "src", dst: str =
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """(node, ancestor, distance) for every node and each of its ancestors, distance 0
     being the node itself. Built by extending paths one parent per round until no path
-    grows; a cycle would stop at ``MAX_ITERATIONS`` rounds."""
+    grows. Raises an error when a node is its own ancestor."""
     links = nodes.select(F.col(node).alias("_n"), F.col(parent).alias("_p"))
     paths = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_a"), F.lit(0).alias("_dist"))
     frontier = paths
-    for _ in range(MAX_ITERATIONS):
+    while True:
         step = frontier.join(links, frontier["_a"] == links["_n"]).where(F.col("_p").isNotNull())
         step = step.select(frontier["_n"], F.col("_p").alias("_a"), (F.col("_dist") + 1).alias("_dist"))
         step = step.checkpoint()
         if step.isEmpty():
             break
+        if cycle := step.where("_n = _a").first():
+            raise ValueError(f"{node} {cycle['_n']} is its own ancestor")
         paths = paths.unionByName(step)
         frontier = step
     return paths.select(

@@ -25,7 +25,7 @@ from quarry.operators.percentiles import nearest_rank
 from quarry.operators.sessions import assign_sessions
 from quarry.plans.parcels import REFERENCE_ROWS, with_zone
 from quarry.session import output_path, prepare
-from quarry.sources.store import cluster_for_write, overwrite_partitions, read_back, write_table
+from quarry.sources.store import Workspace, cluster_for_write, read_back, write_table
 from quarry.sources.tables import read_table
 
 # Scans stamped before this instant come from device clocks that were reset.
@@ -100,19 +100,27 @@ def quarantined(flagged: DataFrame) -> DataFrame:
 
 BACKFILL_FIRST_DAY = dt.date(2025, 3, 1)
 BACKFILL_LAST_DAY = dt.date(2025, 3, 7)
+# The clean scan table has a folder for each day, and in it one for each batch that brought
+# scans. Recomputed days have a single batch, numbered before all ingested ones.
+BACKFILL_BATCH = -1
 
 
 def backfill_days(spark: SparkSession, scans: DataFrame, parcels: DataFrame, table: str,
                   first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Recompute the clean scans of [first_day, last_day] and replace only those
-    scan_day partitions of the table at ``table``; other partitions keep their files.
-    Only scans of those days are read (copies share scanned_at, so the day filter is
-    applied before de-duplication). Returns the rows now stored for those days."""
+    scan_day partitions of the table at ``table``, also where a day has no scans any more;
+    other partitions keep their files. Only scans of those days are read (copies share
+    scanned_at, so the day filter is applied before de-duplication). Returns the rows now
+    stored for those days."""
     lo = ts_lit(f"{first_day.isoformat()} 00:00:00")
     hi = ts_lit(f"{(last_day + dt.timedelta(days=1)).isoformat()} 00:00:00")
     window = scans.where((F.col("scanned_at") >= lo) & (F.col("scanned_at") < hi))
-    fresh = ingest_scans_df(window, parcels)
-    overwrite_partitions(fresh, table, ["scan_day"], spread="scan_id")
+    with Workspace(spark, "backfill") as work:
+        fresh = work.keep(ingest_scans_df(window, parcels), "days").withColumn("batch_id", F.lit(BACKFILL_BATCH))
+        for n in range((last_day - first_day).days + 1):
+            day = first_day + dt.timedelta(days=n)
+            (fresh.where(F.col("scan_day") == F.lit(day)).drop("scan_day").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(f"{table}/scan_day={day.isoformat()}"))
     stored = spark.read.parquet(table)
     return stored.where(F.col("scan_day").between(F.lit(first_day), F.lit(last_day))).select(*INGEST_COLUMNS)
 
@@ -123,7 +131,7 @@ def backfill_scan_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     scans, parcels = read_table(spark, tables_dir, "scans"), read_table(spark, tables_dir, "parcels")
     table = output_path(spark, "backfill_scan_days")
-    write_table(ingest_scans_df(scans, parcels), table, partition_by=["scan_day"], spread="scan_id")
+    write_table(ingest_scans_df(scans, parcels).withColumn("batch_id", F.lit(0)), table, partition_by=["scan_day", "batch_id"], spread="scan_id")
     backfill_days(spark, scans, parcels, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return backfill_days(spark, scans, parcels, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
@@ -303,8 +311,8 @@ def payload_keys_df(scans: DataFrame) -> DataFrame:
     row for payloads that are not JSON objects and one (key '<null>') for null ones."""
     s = unique_scans(scans, ["scan_id", "scanned_at", "payload"])
     ok = is_json_object(F.col("payload"))
-    version = F.from_json(F.col("payload"), "v double")["v"].cast("int")
-    keys = F.when(ok, F.json_object_keys("payload")).when(
+    version = F.from_json(F.col("payload"), "v double")["v"].try_cast("int")
+    keys = F.when(ok, F.array_distinct(F.json_object_keys("payload"))).when(
         F.col("payload").isNull(), F.array(F.lit("<null>"))).otherwise(F.array(F.lit(None).cast("string")))
     e = s.select(F.when(ok, version).alias("version"), F.explode(keys).alias("key"),
                  utc_day(F.col("scanned_at")).alias("_day"))
@@ -589,7 +597,8 @@ def write_shipper_folders(df: DataFrame, target: str) -> None:
     (shipper_id, parcel_id): small shippers share a task and get one file each, while
     a very large shipper is split over several tasks writing into its folder in
     parallel."""
-    cluster_for_write(df, ["shipper_id"], "parcel_id").write.mode("errorifexists").option("header", "true").partitionBy("shipper_id").csv(target)
+    cluster_for_write(df, ["shipper_id"], "parcel_id").write.mode(
+        "errorifexists").options(header="true", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").partitionBy("shipper_id").csv(target)
 
 
 def shipper_tracking_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

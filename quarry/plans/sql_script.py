@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import output_path, prepare
@@ -29,40 +30,15 @@ GROUP BY d.country
 """
 
 
-def split_statements(script: str) -> list[str]:
-    """Split a script at semicolons that are outside quotes and comments."""
-    out, cur, quote, i = [], [], None, 0
-    while i < len(script):
-        ch = script[i]
-        if quote:
-            cur.append(ch)
-            if ch == quote:
-                quote = None
-        elif ch in ("'", '"', "`"):
-            quote = ch
-            cur.append(ch)
-        elif script.startswith("--", i):
-            j = script.find("\n", i)
-            i = len(script) if j < 0 else j
-            continue
-        elif ch == ";":
-            out.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    out.append("".join(cur))
-    return [s.strip() for s in out if s.strip()]
-
-
 def run_script(spark: SparkSession, script: str, result_table: str, path: str) -> DataFrame:
-    """Run every statement of ``script`` with Spark SQL and save the last statement's
-    result as table ``result_table`` stored at ``path``."""
-    result = None
-    for stmt in split_statements(script):
-        result = spark.sql(stmt)
-    if result is None:
-        raise ValueError("the script has no statements")
+    """Run ``script`` as one Spark SQL script and save the last statement's result as table
+    ``result_table`` stored at ``path``. The last statement may lack its semicolon."""
+    try:
+        result = spark.sql(f"BEGIN\n{script}\nEND")
+    except ParseException:  # nothing has run yet
+        result = spark.sql(f"BEGIN\n{script}\n;\nEND")
+    if not result.columns:
+        raise ValueError("the script has no result")
     result.write.mode("overwrite").option("path", path).saveAsTable(result_table)
     return spark.table(result_table)
 

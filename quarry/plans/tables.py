@@ -59,8 +59,9 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nanValue": "NaN",

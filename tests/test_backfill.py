@@ -37,7 +37,9 @@ def test_backfill_replaces_only_the_range(spark, scratch):
     parcels = spark.createDataFrame([(100,), (101,), (102,)], "parcel_id long")
     old = spark.createDataFrame([scan(i, d, 10) for i, d in enumerate([1, 2, 3, 4, 5, 3, 4])], schema("scans"))
     table = f"{scratch}/scans"
-    write_table(ingest_scans_df(old, parcels), table, partition_by=["scan_day"])
+    for batch in (0, 1):  # two ingested batches
+        part = ingest_scans_df(old, parcels).where(F.col("scan_id") % 2 == batch).withColumn("batch_id", F.lit(batch))
+        write_table(part, table, partition_by=["scan_day", "batch_id"], mode="append")
     before = fingerprint(table)
 
     # a fix: day 3 gains a scan, day 4 loses one and changes another; a late copy arrives
@@ -58,3 +60,9 @@ def test_backfill_replaces_only_the_range(spark, scratch):
     assert same_rows(again, want)
     total = spark.read.parquet(table)
     assert total.where(~F.col("scan_day").between(F.lit(first), F.lit(last))).count() == 3
+
+    # days 3 and 4 lose all their scans
+    emptied = backfill_days(spark, new.where("scan_id in (0, 1, 4)"), parcels, table, first, last)
+    assert emptied.count() == 0 and spark.read.parquet(table).count() == 3
+    after = fingerprint(table)
+    assert all(after.get(k) == v for k, v in outside.items())

@@ -6,22 +6,28 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from quarry.plans.sql_script import run_script, split_statements
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.functions.json import is_json_object
+from quarry.operators.graph import ancestors
+from quarry.plans.scans import payload_keys_df
+from quarry.plans.sql_script import run_script
 from quarry.plans.star import standardize_parts_df
-from quarry.plans.tables import profile_df
+from quarry.plans.tables import profile_df, read_csv, write_csv
 from quarry.sources.tables import schema
 from quarry.streaming.events import dedup_events_stream
 
 
-def test_split_statements_respects_quotes_and_comments():
-    script = """
+def test_run_script_respects_quotes_and_comments(spark, scratch):
+    script = r"""
     -- a comment; with a semicolon
-    CREATE TEMP VIEW v AS SELECT 'a;b' AS s;
-    SELECT "x;y", `c;d` FROM v;;
-    SELECT 1
+    /* another; one */
+    CREATE OR REPLACE TEMP VIEW v AS SELECT 'a;b' AS s, 'it\'s; fine' AS `c;d`;
+    SELECT s, `c;d` AS t FROM v;
     """
-    got = split_statements(script)
-    assert got == ["CREATE TEMP VIEW v AS SELECT 'a;b' AS s", 'SELECT "x;y", `c;d` FROM v', "SELECT 1"]
+    out = run_script(spark, script, "script_quotes_test", f"{scratch}/quotes")
+    assert [tuple(r) for r in out.collect()] == [("a;b", "it's; fine")]
 
 
 def test_run_script_saves_last_result(spark, scratch):
@@ -69,3 +75,30 @@ def test_bounded_event_dedup_drops_late_replays(spark, scratch):
     out = dedup_events_stream(spark, landing, f"{scratch}/sink", f"{scratch}/ck", horizon="1 day")
     ids = [r.event_id for r in out.collect()]
     assert sorted(ids) == list(range(1, 50))
+
+
+def test_only_one_whole_json_object_counts(spark):
+    samples = {'{"a":1}': True, " {} ": True, '{"a":{"b":[1]}}': True, "{'v':1}": False, '{"a":1} x': False, '{"a":1}{"b":2}': False,
+               '{},"y":1': False, "[1]": False, "1": False, "": False, '{"a":': False, "null": False, None: None}
+    rows = spark.createDataFrame([(t,) for t in samples], "t string").select("t", is_json_object(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == samples
+
+
+def test_payload_keys_count_a_scan_once(spark):
+    at = dt.datetime(2025, 3, 1, 10)
+    payloads = ['{"v":1,"a":1,"a":2}', '{"v":1e20}', "{'v':1}", None]
+    scans = spark.createDataFrame([(i, 1, 1, "ARRIVE", at, at, "dv", p) for i, p in enumerate(payloads)], schema("scans"))
+    found = {(r.version, r.key): r.n_scans for r in payload_keys_df(scans).collect()}
+    assert found == {(1, "v"): 1, (1, "a"): 1, (None, "v"): 1, (None, None): 1, (None, "<null>"): 1}
+
+
+def test_csv_keeps_every_string(spark, scratch):
+    rows = [(i, t) for i, t in enumerate(["", None, " x ", "a,b", 'say "hi"', "two\nlines", '""', "\\", "é"])]
+    df = spark.createDataFrame(rows, "i int, t string").coalesce(1)
+    write_csv(df, f"{scratch}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", df.schema).collect())) == rows
+
+
+def test_a_cycle_in_a_tree_is_an_error(spark):
+    with pytest.raises(ValueError, match="own ancestor"):
+        ancestors(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "n long, p long"), "n", "p")
