@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.store import Workspace
+
 SAMPLE_ROWS = 20_000  # labelled documents that the lexicon is learned from
 MIN_DOCUMENTS = 5  # in which a word must occur in surroundings of its own
 MIN_SHARE = 0.8  # of its surroundings that must be toxic
@@ -110,11 +112,13 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, learn_from: Column) -
     def rated(rows: DataFrame, *by: str) -> DataFrame:
         return rows.groupBy(*by).agg(F.count_distinct("doc_id").alias("n"), F.avg("toxic").alias("share")).where(F.col("n") >= MIN_DOCUMENTS)
 
-    words = rated(seen, "word").where((F.col("share") >= MIN_SHARE) & (F.length("word") > 2)).orderBy(F.desc("n"), "word").limit(MAX_ENTRIES).collect()
-    weights = {r.word: math.log2(1 + r.share / (1 - r.share + 1 / r.n) * clean_rate) for r in words}
-    near = seen.where(F.col("word").isin(list(weights))) if weights else seen.limit(0)
-    phrases = [f"{r[0]} {r[1]}".strip() for pair in (("before", "word"), ("word", "after"))
-               for r in rated(near, *pair).where(F.col("share") <= 1 - MIN_SHARE).limit(MAX_ENTRIES).collect()]
+    with Workspace(documents.sparkSession, "lexicon") as work:
+        seen = work.keep(seen, "contexts")
+        words = rated(seen, "word").where((F.col("share") >= MIN_SHARE) & (F.length("word") > 2)).orderBy(F.desc("n"), "word").limit(MAX_ENTRIES).collect()
+        weights = {r.word: math.log2(1 + r.share / (1 - r.share + 1 / r.n) * clean_rate) for r in words}
+        near = seen.where(F.col("word").isin(list(weights))) if weights else seen.limit(0)
+        phrases = [f"{r[0]} {r[1]}".strip() for pair in (("before", "word"), ("word", "after"))
+                   for r in rated(near, *pair).where(F.col("share") <= 1 - MIN_SHARE).limit(MAX_ENTRIES).collect()]
     lexicon = Lexicon(weights, sorted(set(phrases)))
     known = documents.sparkSession.sparkContext.broadcast(lexicon)
 
