@@ -12,8 +12,10 @@ or so of each set, its prefix, must hold a common token. Only prefixes are compa
   formed within small subclasses of the tokens, so their number stays in proportion.
 
 Pairs are not listed within a group of copies. Sets that share an index entry are first
-compared with one of them; then only sets that are still in different components are
-compared with each other. So every link between components is found.
+compared with the most typical of them; then only sets that are still in different
+components are compared with each other. So every link between components is found. A short
+sketch of each set bounds how much two sets differ, so pairs that merely share a passage
+are not listed either.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -35,6 +37,7 @@ SHINGLE_WORDS = 5
 # most a million frequent tokens, whatever the size of the corpus.
 FREQUENT_SHARE = 1e-6
 EXTRA = 16  # prefixes are longer than needed by one token in so many of the set
+SKETCH_WORDS = 4  # of 64 bits
 COUNT_TOKENS = 2_000_000  # tokens that a task holds before it folds its counts
 
 
@@ -54,8 +57,18 @@ def _sets(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[tuple[ob
             yield ids[doc.row], tokens, cls
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each bit. Two sets differ in at least as many
+    tokens as their sketches differ in bits."""
+    bits = np.bincount((tokens % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+
+
 def _survey(share: float):
-    """A row (id, n, key) for each document with the size and fingerprint of its set, and a
+    """A row (id, n, key, sketch) for each document with the size and fingerprint of its set, and a
     row (n, key, frequent) for each token that is frequent in the task, with its count.
 
     Lossy counting: tokens whose share within the task is far below ``share`` may be left
@@ -70,11 +83,12 @@ def _survey(share: float):
             return k[keep], c[keep]
 
         for batch in batches:
-            ids, sizes, classes = [], [], []
+            ids, sizes, classes, sketches = [], [], [], []
             for doc_id, tokens, cls in _sets(iter([batch]), True):
                 ids.append(doc_id.as_py())
                 sizes.append(len(tokens))
                 classes.append(cls)
+                sketches.append(sketch(tokens))
                 if cls not in known:
                     known.add(cls)
                     new.append(tokens)
@@ -84,10 +98,11 @@ def _survey(share: float):
                         keys, counts = fold()
                         new, held = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                              pa.array(np.zeros(len(ids), bool))], ["id", "n", "key", "frequent"])
+                                              pa.array(np.zeros(len(ids), bool)), *map(pa.array, np.array(sketches, np.int64).reshape(-1, SKETCH_WORDS).T.copy())],
+                                             ["id", "n", "key", "frequent", *_SKETCH])
         keys, counts = fold()
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(counts), pa.array(keys.view(np.int64)), pa.array(np.ones(len(keys), bool))],
-                                         ["id", "n", "key", "frequent"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(counts), pa.array(keys.view(np.int64)), pa.array(np.ones(len(keys), bool)),
+                                          *[pa.nulls(len(keys), pa.int64())] * SKETCH_WORDS], ["id", "n", "key", "frequent", *_SKETCH])
     return run
 
 
@@ -183,27 +198,36 @@ def _verify(pairs: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
             .where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _traits(sizes: DataFrame, side: str) -> DataFrame:
+    return sizes.select(F.col("cls").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "plain", *_SKETCH)))
+
+
+def _close() -> Column:
+    """Whether sizes and sketches of the sets a and b leave room for the similarity: similar
+    sets differ in at most a seventh of their joint size."""
+    differing = sum(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in _SKETCH)
+    return (3 * F.greatest("n_a", "n_b") <= 4 * F.least("n_a", "n_b")) & (7 * differing <= F.col("n_a") + F.col("n_b"))
+
+
 def _promising(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs (a, b; one row for each shared entry) that fit in size and share as
-    many entries as two similar sets must."""
-    a, b = (sizes.select(F.col("cls").alias(k), F.col("n").alias(f"n_{k}"), F.col("plain").alias(f"plain_{k}")) for k in "ab")
+    """Pairs (a, b; one row for each shared entry) that may be similar by size and sketch and
+    share as many entries as two similar sets must."""
     least = F.greatest(F.lit(1), F.floor(F.least("n_a", "n_b") / EXTRA))
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).join(a, "a").join(b, "b")
-            .where(3 * F.greatest("n_a", "n_b") <= 4 * F.least("n_a", "n_b"))
-            .where(~F.col("plain_a") | ~F.col("plain_b") | (F.col("shared") >= least)).select("a", "b"))
+    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).join(_traits(sizes, "a"), "a").join(_traits(sizes, "b"), "b")
+            .where(_close()).where(~F.col("plain_a") | ~F.col("plain_b") | (F.col("shared") >= least)).select("a", "b"))
 
 
 def _shared_entries(index: DataFrame, work: Workspace) -> DataFrame:
-    """Index entries under which several sets stand, each with the smallest of them.
+    """Index entries under which several sets stand.
 
     A single rare token has a bounded share of all rows, so its sets can meet in one task;
     a combination may belong to a very large group of copies and is only aggregated."""
     whole = Window.partitionBy("entry")
     single = (index.where("not combined").withColumns({"least": F.min("cls").over(whole), "most": F.max("cls").over(whole)})
-              .where("least <> most").select("entry", "cls", "plain", "least"))
+              .where("least <> most").select("entry", "cls", "plain"))
     combined = index.where("combined").distinct()
     ends = combined.groupBy("entry").agg(F.min("cls").alias("least"), F.max("cls").alias("most")).where("least <> most")
-    return work.keep(single.union(combined.join(ends, "entry").select("entry", "cls", "plain", "least")), "shared")
+    return work.keep(single.union(combined.join(ends, "entry").select("entry", "cls", "plain")), "shared")
 
 
 def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -220,8 +244,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     spark: SparkSession = documents.sparkSession
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     with Workspace(spark, "similar-documents") as work:
-        survey = work.keep(docs.mapInArrow(_survey(FREQUENT_SHARE), "id long, n long, key long, frequent boolean"), "survey")
-        rows = survey.where("not frequent").select("id", "n", F.col("key").alias("cls"))
+        survey = work.keep(docs.mapInArrow(_survey(FREQUENT_SHARE), "id long, n long, key long, frequent boolean, " + ", ".join(f"{s} long" for s in _SKETCH)), "survey")
+        rows = survey.where("not frequent").select("id", "n", F.col("key").alias("cls"), *_SKETCH)
         n_tokens = rows.agg(F.sum("n")).first()[0] or 0
         frequent = spark.sparkContext.broadcast(_frequent_tokens(survey, n_tokens))
         index = work.keep(docs.mapInArrow(_index(frequent), "entry long, cls long, combined boolean, plain boolean"), "index")
@@ -229,12 +253,16 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
         # Sets that share too few entries with all others together have no partner.
         per_set = shared.groupBy("cls").agg(F.count("*").alias("entries"), F.min("plain").alias("plain"))
-        sizes = rows.where("n > 0").groupBy("cls").agg(F.min("n").alias("n"))
+        sizes = rows.where("n > 0").groupBy("cls").agg(*(F.min(c).alias(c) for c in ("n", *_SKETCH)))
+        # A set is typical when much of its prefix is in other sets too. Ties: by fingerprint.
+        oddity = F.shiftleft((1000 - 1000 * F.col("entries") / (F.col("entries") + F.col("n"))).cast("long"), 48) + F.shiftrightunsigned("cls", 16)
         sizes = work.keep(per_set.join(sizes, "cls").where(
-            ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain"), "sizes")
-        shared = work.keep(shared.join(sizes.select("cls"), "cls"), "shared")
+            ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain", *_SKETCH, oddity.alias("oddity")), "sizes")
+        shared = work.keep(shared.join(sizes.select("cls", "oddity"), "cls").select("entry", "cls", "oddity"), "shared")
 
-        stars = work.keep(_promising(shared.where("cls <> least").select(F.col("least").alias("a"), F.col("cls").alias("b")), sizes), "pairs")
+        typical = shared.groupBy("entry").agg(F.min_by("cls", "oddity").alias("typical"))
+        stars = shared.join(typical, "entry").where("cls <> typical").select(F.least("typical", "cls").alias("a"), F.greatest("typical", "cls").alias("b"))
+        stars = work.keep(_promising(stars, sizes), "pairs")
         links = work.keep(_verify(stars, docs, work), "links")
         placed = components(links, work)
 
@@ -243,8 +271,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         at = work.keep(shared.join(placed.withColumnRenamed("node", "cls"), "cls", "left").select("entry", "cls", label.alias("label")), "placed")
         mixed = at.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("entry")
         at = work.keep(at.join(mixed, "entry"), "mixed")
-        a, b = (at.select("entry", F.col("cls").alias(k), F.col("label").alias(f"label_{k}")) for k in "ab")
-        across = a.join(b, "entry").where("a < b and label_a <> label_b").select("a", "b")
+        a, b = (at.select("entry", F.col("cls").alias(k), F.col("label").alias(f"label_{k}")).join(_traits(sizes, k), k) for k in "ab")
+        across = a.join(b, "entry").where("a < b and label_a <> label_b").where(_close()).select("a", "b")
         across = work.keep(_promising(across, sizes).join(stars, ["a", "b"], "left_anti"), "pairs")
         if not across.isEmpty():
             placed = components(links.union(_verify(across, docs, work)), work)
