@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codes import trim_upper
+from quarry.operators.checks import check_rows
 from quarry.operators.joins import bounded_broadcast
 from quarry.session import prepare
 from quarry.sources.tables import read_table
@@ -13,49 +14,32 @@ from quarry.sources.tables import read_table
 
 def integrity_checks_df(depots: DataFrame, shippers: DataFrame, updates: DataFrame,
                         parcels: DataFrame, scans: DataFrame) -> DataFrame:
-    """Seven fixed checks, one row (check, n_failing) each, 0 when clean. Each is an
-    aggregation or an anti join against a key list reduced to distinct values."""
-    depot_ids = depots.select(F.col("depot_id").alias("_id")).distinct()
-    parcel_ids = parcels.select(F.col("parcel_id").alias("_id")).distinct()
-    shipper_ids = shippers.select(F.col("shipper_id").alias("_id")).unionByName(
-        updates.select(F.col("shipper_id").alias("_id"))).distinct()
-    scan_keys = scans.select("scan_id", "parcel_id", "depot_id").distinct()
-    known_parcel = parcel_ids.select(F.col("_id").alias("_kp"))
-    known_depot = bounded_broadcast(depot_ids.select(F.col("_id").alias("_kd")))
-    flagged = scan_keys.join(known_parcel, F.col("parcel_id") == F.col("_kp"), "left").join(
-        known_depot, F.col("depot_id") == F.col("_kd"), "left")
-    scan_refs = flagged.agg(
-        F.count_distinct(F.when(F.col("_kp").isNull(), F.col("scan_id"))).alias("parcel"),
-        F.count_distinct(F.when(F.col("depot_id").isNotNull() & F.col("_kd").isNull(), F.col("scan_id")))
-        .alias("depot"))
+    """Seven fixed checks, one row (check, n_failing) each, 0 when clean. Scans and parcels
+    are each joined with their references once, for all checks on them."""
+    depot_ids = bounded_broadcast(depots.select(F.col("depot_id").alias("_id")).distinct())
+    parcel_ids = parcels.select(F.col("parcel_id").alias("_parcel")).distinct()
+    shipper_ids = shippers.select(F.col("shipper_id").alias("_shipper")).union(updates.select("shipper_id")).distinct()
+    here, origin, dest = (depot_ids.select(F.col("_id").alias(k)) for k in ("_here", "_origin", "_dest"))
 
-    def count(df: DataFrame) -> DataFrame:
-        return df.agg(F.count("*").alias("n"))
-
-    unknown_parcel = scan_refs.select(F.col("parcel").alias("n"))
-    unknown_depot = scan_refs.select(F.col("depot").alias("n"))
-    unknown_shipper = count(parcels.join(shipper_ids, F.col("shipper_id") == F.col("_id"), "left_anti"))
-    o = depot_ids.select(F.col("_id").alias("_o"), F.lit(True).alias("_ok_o"))
-    d = depot_ids.select(F.col("_id").alias("_d"), F.lit(True).alias("_ok_d"))
-    pd_ = parcels.join(o, F.col("origin_depot_id") == F.col("_o"), "left").join(
-        d, F.col("dest_depot_id") == F.col("_d"), "left")
-    unknown_pdepot = pd_.agg(F.count_if(F.col("_ok_o").isNull()
-                                        | (F.col("dest_depot_id").isNotNull() & F.col("_ok_d").isNull())).alias("n"))
-    scan_rep = scans.groupBy("scan_id").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
-    change_rep = updates.groupBy("change_id").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
-    acc = shippers.groupBy(trim_upper(F.col("account_ref")).alias("_a")).count().agg(
-        F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("n"))
-    checks = [
-        ("scans_unknown_parcel", unknown_parcel), ("scans_unknown_depot", unknown_depot),
-        ("parcels_unknown_shipper", unknown_shipper), ("parcels_unknown_depot", unknown_pdepot),
-        ("scan_rows_repeated", scan_rep), ("change_rows_repeated", change_rep),
-        ("shipper_accounts_repeated", acc),
-    ]
-    out = None
-    for name, df in checks:
-        r = df.select(F.lit(name).alias("check"), F.col("n").cast("bigint").alias("n_failing"))
-        out = r if out is None else out.unionByName(r)
-    return out
+    scan_keys = scans.groupBy("scan_id", "parcel_id", "depot_id").agg(F.count("*").alias("_rows"))
+    scan_refs = scan_keys.join(parcel_ids, F.col("parcel_id") == F.col("_parcel"), "left").join(
+        here, F.col("depot_id") == F.col("_here"), "left").agg(
+        F.count_distinct(F.when(F.col("_parcel").isNull(), F.col("scan_id"))).alias("parcel"),
+        F.count_distinct(F.when(F.col("depot_id").isNotNull() & F.col("_here").isNull(), F.col("scan_id"))).alias("depot"),
+        (F.sum("_rows") - F.count_distinct("scan_id")).alias("repeated"))
+    # Bookings are counted per shipper and depots first, so a dominant shipper is few rows.
+    lanes = parcels.groupBy("shipper_id", "origin_depot_id", "dest_depot_id").agg(F.count("*").alias("_rows"))
+    no_depot = F.col("_origin").isNull() | (F.col("dest_depot_id").isNotNull() & F.col("_dest").isNull())
+    parcel_refs = lanes.join(shipper_ids, F.col("shipper_id") == F.col("_shipper"), "left").join(
+        origin, F.col("origin_depot_id") == F.col("_origin"), "left").join(dest, F.col("dest_depot_id") == F.col("_dest"), "left").agg(
+        F.sum(F.when(F.col("_shipper").isNull(), F.col("_rows"))).alias("shipper"), F.sum(F.when(no_depot, F.col("_rows"))).alias("depot"))
+    changes = updates.groupBy("change_id").count().agg(F.sum(F.col("count") - 1).alias("n"))
+    accounts = shippers.groupBy(trim_upper(F.col("account_ref"))).count().agg(F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("n"))
+    return check_rows(
+        (scan_refs, {"scans_unknown_parcel": F.col("parcel"), "scans_unknown_depot": F.col("depot"), "scan_rows_repeated": F.col("repeated")}),
+        (parcel_refs, {"parcels_unknown_shipper": F.col("shipper"), "parcels_unknown_depot": F.col("depot")}),
+        (changes, {"change_rows_repeated": F.col("n")}),
+        (accounts, {"shipper_accounts_repeated": F.col("n")}))
 
 
 def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -653,7 +653,7 @@ SELECT *, (n_reset + n_ahead) / n_scans AS share_bad FROM g WHERE n_reset > 0 OR
 
 
 def ingest_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch form of the scan ingestion (the streaming form is in quarry.streaming)."""
+    """Ingest all scan files with the stream of quarry.streaming."""
     from quarry.streaming.scans import ingest_scan_files
     prepare(spark)
     return ingest_scan_files(spark, tables_dir, output_path(spark, "ingest_scans"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_code, clean_text
+from quarry.operators.checks import check_rows
 from quarry.operators.compare import multiset_diff
 from quarry.session import prepare
 from quarry.sources.tables import read_table, read_tables
@@ -183,47 +184,27 @@ def order_line_checks_df(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """A fixed list of data quality checks between orders and their line items, one row
     (check, n_failing) each: single-table aggregates plus one full outer join of line
     items with orders for the cross-table checks; the union is planned as one job."""
-    o_keys = orders.select("o_orderkey", "o_orderdate")
     line_stats = lineitem.agg(
-        F.count("*").alias("rows"),
         F.count_if(F.col("l_discount").isNull() | F.isnan("l_discount")
                    | (F.col("l_discount") < 0) | (F.col("l_discount") > 1)).alias("bad_discount"),
         F.count_if(F.col("l_quantity").isNull() | F.isnan("l_quantity")
                    | (F.col("l_quantity") <= 0)).alias("bad_quantity"),
     )
     # rows beyond the first of every key value: sum over keys of (count - 1)
-    line_repeats = lineitem.groupBy("l_orderkey", "l_linenumber").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
-    order_repeats = orders.groupBy("o_orderkey").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
-    # One full outer join answers the three cross-table checks, so line items are
-    # shuffled once by order key instead of once per check.
+    line_repeats = lineitem.groupBy("l_orderkey", "l_linenumber").count().agg(F.sum(F.col("count") - 1).alias("n"))
+    order_repeats = orders.groupBy("o_orderkey").count().agg(F.sum(F.col("count") - 1).alias("n"))
     lines = lineitem.select("l_orderkey", "l_shipdate", F.lit(True).alias("_line"))
-    both = lines.join(o_keys.withColumn("_order", F.lit(True)), F.col("l_orderkey") == F.col("o_orderkey"), "full")
+    both = lines.join(orders.select("o_orderkey", "o_orderdate", F.lit(True).alias("_order")),
+                      F.col("l_orderkey") == F.col("o_orderkey"), "full")
     cross = both.agg(
         F.count_if(F.col("_line") & F.col("_order").isNull()).alias("unknown"),
         F.count_if(F.col("_order") & F.col("_line").isNull()).alias("without"),
         F.count_if(F.col("l_shipdate") < F.col("o_orderdate")).alias("early"))
-    unknown = cross.select(F.col("unknown").alias("n"))
-    without = cross.select(F.col("without").alias("n"))
-    early = cross.select(F.col("early").alias("n"))
-
-    def row(name: str, df: DataFrame, expr) -> DataFrame:
-        return df.select(F.lit(name).alias("check"), expr.cast("bigint").alias("n_failing"))
-
-    parts = [
-        row("orders_key_repeated", order_repeats, F.col("n")),
-        row("line_key_repeated", line_repeats, F.col("n")),
-        row("lines_unknown_order", unknown, F.col("n")),
-        row("orders_without_lines", without, F.col("n")),
-        row("ship_before_order", early, F.col("n")),
-        row("bad_discount", line_stats, F.col("bad_discount")),
-        row("bad_quantity", line_stats, F.col("bad_quantity")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return check_rows(
+        (order_repeats, {"orders_key_repeated": F.col("n")}),
+        (line_repeats, {"line_key_repeated": F.col("n")}),
+        (cross, {"lines_unknown_order": F.col("unknown"), "orders_without_lines": F.col("without"), "ship_before_order": F.col("early")}),
+        (line_stats, {"bad_discount": F.col("bad_discount"), "bad_quantity": F.col("bad_quantity")}))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ SCHEMAS: dict[str, str] = {
     "parent_depot_id bigint, opened_on date, closed_on date, lat double, lon double",
     "rate_cards": "rate_id bigint, service string, zone string, max_weight_g int, "
     "price_eur decimal(10,2), valid_from date, valid_to date",
+    "transit_promises": "service string, zone string, promised_hours int",
     "fx_rates": "currency string, rate_day date, eur_per_unit double",
     "shippers": "shipper_id bigint, account_ref string, name string, email string, "
     "country string, signup_day string, tier string, credit_limit string",
