@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,25 +56,26 @@ class Runs:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * up[:-1], out=self._sums[1:])
         count = len(data) - REPEAT_BYTES + 1
-        lengths = np.diff(offsets)
-        if count <= 0 or lengths.max() < REPEAT_BYTES:
+        if count <= 0 or np.diff(offsets).max() < REPEAT_BYTES:
             self.row = self.start = self.length = np.zeros(0, np.int64)
             self.seed = self.hash = np.zeros(0, np.uint64)
             self.periodic = np.zeros(0, bool)
             return
-        seeds = self.hashes(np.arange(len(data) - SEED_BYTES + 1), SEED_BYTES)
+        seeds = self._sums[SEED_BYTES:] - self._sums[:-SEED_BYTES]
+        seeds *= self._inverse[:len(seeds)]
+        seeds = mix(seeds)
         least = _sliding(np.minimum, seeds)
-        row = np.repeat(np.arange(len(lengths)), lengths)[:count]
-        inside = np.arange(count) + REPEAT_BYTES <= offsets[1:][row]  # windows don't cross texts
-        at = np.flatnonzero(inside)
-        new = np.ones(len(at), bool)
-        new[1:] = (least[at[1:]] != least[at[:-1]]) | (row[at[1:]] != row[at[:-1]])
+        new = np.ones(count, bool)
+        np.not_equal(least[1:], least[:-1], out=new[1:])
+        new[offsets[:-1][offsets[:-1] < count]] = True
         first = np.flatnonzero(new)
-        new[np.flatnonzero((np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))) % RUN_WINDOWS == 0)] = True
-        first = np.flatnonzero(new)
-        self.start = at[first]  # within the slice
-        self.length = np.diff(np.append(first, len(at)))
-        self.row, self.seed = row[self.start], least[self.start]
+        row = np.searchsorted(offsets, first, "right") - 1
+        length = np.minimum(np.append(first[1:], count), offsets[1:][row] - REPEAT_BYTES + 1) - first  # windows don't cross texts
+        pieces = np.maximum(0, -(-length // RUN_WINDOWS))
+        skipped = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * RUN_WINDOWS
+        self.start = np.repeat(first, pieces) + skipped  # within the slice
+        self.length = np.minimum(np.repeat(length, pieces) - skipped, RUN_WINDOWS)
+        self.row, self.seed = np.repeat(row, pieces), least[self.start]
         self.hash = self.hashes(self.start, self.length + REPEAT_BYTES - 1) & ~np.uint64(RUN_WINDOWS - 1)
         # Places that represent some window. Two neighbours with one value: the text has a
         # short period there, so windows of one run may be equal.
@@ -158,14 +160,16 @@ def remove_ranges(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        doc_ids, texts, ranges = batch.columns
+        spans, bounds = ranges.flatten(), np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ranges), 0).to_numpy())])
+        starts, lengths = (spans.field(k).to_numpy() for k in range(2))
         rows = []
-        for doc_id, text, ranges in zip(*batch.columns):
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
             whole = (text.as_py() or "").encode("utf-8")
-            found = np.array([(r["start"], r["length"]) for r in ranges.as_py() or []], np.int64).reshape(-1, 2)
-            kept, gaps = remove_ranges(whole, found[:, 0], found[:, 1])
-            rows.append((doc_id.as_py(), len(whole), len(whole) - len(kept), gaps, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
-        columns = list(zip(*rows)) if rows else [()] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string()] * 2)],
+            kept, gaps = remove_ranges(whole, starts[a:b], lengths[a:b])
+            rows.append((len(whole), len(whole) - len(kept), gaps, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+        columns = list(zip(*rows)) if rows else [()] * 5
+        yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()] * 2))],
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 400_000  # text hashed at once; bounds memory at about 60 bytes a byte
+SLICE_BYTES = 64_000  # text hashed at once, so that the arrays fit in a core's cache
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but letters and digits.
