@@ -26,6 +26,7 @@ from quarry.sources.store import Workspace
 
 SEQUENCE_TOKENS = 2048
 UNIT = 8  # lengths are planned in units of so many tokens, rounded up
+GAP = 1e-4  # padding, as a share of all tokens, with which the linear program is content
 END_ID = 1  # ends every document
 RANKED_TOGETHER = 20_000  # pieces, about, that one group ranks
 
@@ -60,12 +61,12 @@ def _cut(ranks):
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """Knapsack by dynamic programming: the most valuable multiset of sizes that fits."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, room, "right")
-        value[room] = value[room - 1]
+    for room, fits in enumerate(np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()):
         if fits:
-            offers = value[room - sizes[:fits]] + prices[:fits]
-            k = int(np.argmax(offers))
+            offers = value[room - sizes[:fits]]
+            offers += prices[:fits]
+            k = offers.argmax()
+            value[room] = value[room - 1]
             if offers[k] > value[room] + 1e-12:
                 value[room], choice[room] = offers[k], k
     pattern, room = np.zeros(len(sizes)), capacity
@@ -87,7 +88,10 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], in
     demand = np.array([counts[s] for s in sizes], float)
     patterns = np.diag(capacity // sizes).astype(float)  # a column each
     inverse, used = np.diag(1 / np.diag(patterns)), demand / np.diag(patterns)
+    least = demand @ sizes / capacity
     for _ in range(50 * len(sizes)):
+        if used.sum() <= least * (1 + GAP):
+            break
         prices = inverse.sum(0)  # each sequence costs 1
         value, pattern = best_pattern(prices, sizes, capacity)
         if value <= 1 + 1e-7:
