@@ -19,7 +19,7 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC form. Pure-ASCII values are already NFC and skip the Python worker."""
+    """Unicode NFC form. Pure-ASCII values are already NFC; they reach the Python worker only as nulls."""
     non_ascii = col.rlike(r"[^\x00-\x7F]")
     return F.when(non_ascii, _nfc(F.when(non_ascii, col))).otherwise(col)
 
