@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,10 @@ RANKED_TOGETHER = 20_000  # pieces, about, that one group ranks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
+# A run of white space that is too long for SPLIT, which looks ahead from each of its places.
+_WHITE = r"[^\S\x1c-\x1f]"
+_LONG_WHITE = re.compile(rf"(?<!{_WHITE}){_WHITE}{{100000,}}")
+
 
 def read_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     """The byte-level vocabulary as merge ranks, from the folder of tokenizer files (by
@@ -43,14 +48,37 @@ def read_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class Encoder:
+    """Encodes texts of any length and content with a vocabulary given as merge ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        import tiktoken
+        self._any = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self._white = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._any.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not _LONG_WHITE.search(text):
+                raise
+        # Long runs are encoded apart. As in SPLIT, the last sign of a run goes with the word behind it.
+        parts, at = [], 0
+        for run in _LONG_WHITE.finditer(text):
+            alone = run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end())
+            end = run.end() if alone else run.end() - 1
+            parts += [self._any.encode_to_numpy(text[at:run.start()], allowed_special="all"), self._white.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self._any.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def _cut(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
+        encoder = Encoder(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(*batch.columns):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py() or ""), END_ID).astype("<u4")
                 rows += [(doc_id.as_py(), k, len(ids[k:k + SEQUENCE_TOKENS]), zlib.crc32(ids[k:k + SEQUENCE_TOKENS].tobytes()), len(ids))
                          for k in range(0, len(ids), SEQUENCE_TOKENS)]
             columns = zip(*rows) if rows else [[]] * 5

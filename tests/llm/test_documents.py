@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.language import identify_language, learn_dictionaries
-from quarry.llm.pack import SEQUENCE_TOKENS, pack, plan
+from quarry.llm.pack import SEQUENCE_TOKENS, Encoder, pack, plan, read_ranks
 from quarry.llm.personal_data import find_personal_data, mask_personal_data
 from quarry.llm.toxicity import Lexicon, Matcher, fold, learn_lexicon
 from quarry.llm.url_filter import ALLOW, BLOCK, RuleTrie, judge_urls
@@ -127,3 +127,11 @@ def test_packed_pieces_rebuild_the_documents(spark):
     ordered = pieces.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id").length.cumsum()
     assert (ordered.offset == ends - ordered.length).all() and ends.max() <= SEQUENCE_TOKENS
+
+
+def test_very_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder, n = Encoder(read_ranks()), 1_200_000
+    for text in (" " * n, "a\x1c" + "\n" * n + "b  c", "a" + " " * n + "<|endoftext|>" + "\t " * n + "é" + " " * 150_000 + "1"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
