@@ -14,7 +14,6 @@ import base64
 import math
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.store import Workspace
+from quarry.sources.store import materialize
 
 SEQUENCE_TOKENS = 2048
 UNIT = 8  # lengths are planned in units of so many tokens, rounded up
 GAP = 1e-4  # padding, as a share of all tokens, with which the linear program is content
 END_ID = 1  # ends every document
 RANKED_TOGETHER = 20_000  # pieces, about, that one group ranks
+ID_SHIFT = 2**15  # stored ids are less by this, so that all below 65,536 fit in two bytes
+PIECES_AT_ONCE = 1024  # pieces, about, whose ids are handed to Spark together
 
 # How the vocabulary's texts are split before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,14 +76,30 @@ class Encoder:
 def _cut(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
+
+        def pieces(docs: list[tuple[int | None, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            starts = [np.arange(0, len(ids), SEQUENCE_TOKENS) for _, ids in docs]
+            cuts = [len(x) for x in starts]
+            tokens = np.repeat([len(ids) for _, ids in docs], cuts)
+            start = np.concatenate(starts)
+            length = np.minimum(SEQUENCE_TOKENS, tokens - start)
+            stored = pa.array(np.concatenate([ids for _, ids in docs]) - ID_SHIFT).cast(pa.int16())  # fails where an id doesn't fit
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), stored)
+            doc_id = pa.array([doc_id for doc_id, _ in docs], pa.int64()).take(pa.array(np.repeat(np.arange(len(docs)), cuts)))
+            table = pa.RecordBatch.from_arrays([doc_id, pa.array(start), pa.array(length), ids, pa.array(tokens)], ["doc_id", "start", "length", "ids", "doc_tokens"])
+            for k in range(0, len(table), PIECES_AT_ONCE):
+                yield table.slice(k, PIECES_AT_ONCE)
+
         for batch in batches:
-            rows = []
+            docs, held = [], 0
             for doc_id, text in zip(*batch.columns):
-                ids = np.append(encoder.encode(text.as_py() or ""), END_ID).astype("<u4")
-                rows += [(doc_id.as_py(), k, len(ids[k:k + SEQUENCE_TOKENS]), zlib.crc32(ids[k:k + SEQUENCE_TOKENS].tobytes()), len(ids))
-                         for k in range(0, len(ids), SEQUENCE_TOKENS)]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                docs.append((doc_id.as_py(), np.append(encoder.encode(text.as_py() or ""), END_ID).astype(np.int32)))
+                held += len(docs[-1][1])
+                if held > PIECES_AT_ONCE * SEQUENCE_TOKENS:
+                    yield from pieces(docs)
+                    docs, held = [], 0
+            if docs:
+                yield from pieces(docs)
     return run
 
 
@@ -168,38 +185,40 @@ def _places(patterns: list[tuple[dict[int, int], int]]) -> pd.DataFrame:
 
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """A row for each piece: (doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
+    """A row for each piece: (doc_id, start, length, ids, doc_tokens, sequence_id,
     offset). ``documents`` has doc_id and text; other columns are ignored.
 
     A document is its token ids and END_ID at the end; a null or empty text is END_ID
     alone. ``start`` counts the document's ids before the piece, ``offset`` the sequence's.
-    ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian 32-bit numbers. Rows
-    with the same id are packed as documents of their own."""
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``. Rows with the
+    same id are packed as documents of their own."""
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir))
-    with Workspace(spark, "packed-sequences") as work:
-        docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        pieces = work.keep(docs.mapInArrow(_cut(ranks), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
-        pieces = pieces.withColumn("size", F.ceil(F.col("length") / UNIT).cast("int"))
-        counts = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
-        places = spark.sparkContext.broadcast(_places(plan(counts, SEQUENCE_TOKENS // UNIT)))
-
-        # Ranks within a size: groups of bounded size are ranked apart, each behind those before it.
-        groups = max(16, math.ceil(sum(counts.values()) / RANKED_TOGETHER))
-        pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("int"))
-        sums = pieces.groupBy("size", "group").agg(F.count("*").alias("n"))
-        behind = sums.select("size", "group", (F.sum("n").over(Window.partitionBy("size").orderBy("group")) - F.col("n")).alias("behind"))
-        within = Window.partitionBy("size", "group").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
-        ranked = pieces.withColumn("rank", F.row_number().over(within) - 1).join(behind, ["size", "group"]).withColumn("rank", F.col("rank") + F.col("behind"))
-
-        @F.pandas_udf("long")
-        def sequence(size: pd.Series, rank: pd.Series) -> pd.Series:
-            table = places.value
-            key = lambda s, r: s.to_numpy(np.int64) * 2**48 + r.to_numpy(np.int64)
-            run = table.iloc[np.searchsorted(key(table["size"], table["first_rank"]), key(size, rank), "right") - 1]
-            return pd.Series(run["first_sequence"].to_numpy() + (rank.to_numpy() - run["first_rank"].to_numpy()) // run["pieces"].to_numpy())
-
-        before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-        placed = ranked.withColumn("sequence_id", sequence("size", "rank"))
-        return work.result(placed.withColumn("offset", F.sum("length").over(before) - F.col("length")).select(
-            "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    cut = docs.mapInArrow(_cut(ranks), "doc_id long, start long, length long, ids array<short>, doc_tokens long")
+    cut = materialize(cut.withColumns({"digest": F.xxhash64("ids"), "piece": F.monotonically_increasing_id()}), "token-ids")
+    # The ids stay behind while places are found, and are moved once.
+    pieces = cut.drop("ids").withColumn("size", F.ceil(F.col("length") / UNIT).cast("int"))
+    counts = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
+    places = spark.sparkContext.broadcast(_places(plan(counts, SEQUENCE_TOKENS // UNIT)))
+
+    # Ranks within a size: groups of bounded size are ranked apart, each behind those before it.
+    groups = max(16, math.ceil(sum(counts.values()) / RANKED_TOGETHER))
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "digest"), F.lit(groups)).cast("int"))
+    sums = pieces.groupBy("size", "group").agg(F.count("*").alias("n"))
+    behind = sums.select("size", "group", (F.sum("n").over(Window.partitionBy("size").orderBy("group")) - F.col("n")).alias("behind"))
+    within = Window.partitionBy("size", "group").orderBy("doc_id", "start", "digest", "doc_tokens")
+    ranked = pieces.withColumn("rank", F.row_number().over(within) - 1).join(behind, ["size", "group"]).withColumn("rank", F.col("rank") + F.col("behind"))
+
+    @F.pandas_udf("long")
+    def sequence(size: pd.Series, rank: pd.Series) -> pd.Series:
+        table = places.value
+        key = lambda s, r: s.to_numpy(np.int64) * 2**48 + r.to_numpy(np.int64)
+        run = table.iloc[np.searchsorted(key(table["size"], table["first_rank"]), key(size, rank), "right") - 1]
+        return pd.Series(run["first_sequence"].to_numpy() + (rank.to_numpy() - run["first_rank"].to_numpy()) // run["pieces"].to_numpy())
+
+    before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    placed = ranked.withColumn("sequence_id", sequence("size", "rank"))
+    placed = materialize(placed.select("piece", "sequence_id", (F.sum("length").over(before) - F.col("length")).alias("offset")), "token-places")
+    return cut.join(placed.hint("shuffle_hash"), "piece").select(
+        "doc_id", "start", "length", F.transform("ids", lambda x: x.cast("int") + ID_SHIFT).alias("ids"), "doc_tokens", "sequence_id", "offset")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +75,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of token ids, as little-endian 32-bit numbers."""
+    bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
+    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 2048 tokens."""
-    return pack(_table(spark, tables_dir, "documents"))
+    """All documents, packed into sequences of 2048 tokens. A checksum stands for the ids."""
+    digest = F.arrow_udf(ids_crc32, "long")
+    return pack(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", "length", digest("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

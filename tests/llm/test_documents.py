@@ -9,12 +9,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.language import identify_language, learn_dictionaries
 from quarry.llm.pack import SEQUENCE_TOKENS, Encoder, pack, plan, read_ranks
 from quarry.llm.personal_data import find_personal_data, mask_personal_data
+from quarry.llm.queries import ids_crc32
 from quarry.llm.toxicity import Lexicon, Matcher, fold, learn_lexicon
 from quarry.llm.url_filter import ALLOW, BLOCK, RuleTrie, judge_urls
 
@@ -123,7 +125,9 @@ def test_packed_pieces_rebuild_the_documents(spark):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = pieces[pieces.doc_id == doc_id].sort_values("start")
         assert own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
-        assert [zlib.crc32(ids[p.start:p.start + p.length].tobytes()) for p in own.itertuples()] == list(own.ids_crc32)
+        assert np.concatenate(list(own.ids)).tolist() == ids.tolist() and [len(x) for x in own.ids] == list(own.length)
+        crc32 = ids_crc32(pa.array(list(own.ids), pa.list_(pa.int32()))).to_pylist()
+        assert [zlib.crc32(ids[p.start:p.start + p.length].tobytes()) for p in own.itertuples()] == crc32
     ordered = pieces.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id").length.cumsum()
     assert (ordered.offset == ends - ordered.length).all() and ends.max() <= SEQUENCE_TOKENS
