@@ -29,6 +29,22 @@ _LOCAL = r"[A-Za-z0-9._%+-]"
 _LABEL = r"[A-Za-z0-9-]++"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+# Countries by the length of their IBANs, so that a match ends where the number does.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account(length: int, countries: str) -> str:
+    """Pattern of an IBAN, also in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}+" + (rf" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+_ACCOUNT = "|".join(_account(*x) for x in IBAN_COUNTRIES.items())
+
 # The first four are listed in this order by span_text().
 KINDS = (
     Kind("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", "@", 0.9, "mail|contact|write", "example|noreply"),
@@ -36,7 +52,7 @@ KINDS = (
     # A whole run of digits with single spaces or hyphens, if it has 16 to 19 digits.
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){15,18}+(?![ -]?[0-9])", "[0-9]", 0.8, "card|visa|pay|credit", "order|serial|isbn"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|tel|call|mobile|fax", r"score|points"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.9, "iban|bank|account", "part|model"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.9, "iban|bank|account", "part|model"),
 )
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.2

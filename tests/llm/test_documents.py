@@ -59,6 +59,15 @@ def test_masking_keeps_everything_else(spark):
     assert masked.columns == ["doc_id", "text", "extra"]
 
 
+def test_accounts_end_where_their_number_does(spark):
+    # Example numbers, not real accounts.
+    numbers = ["AT611904300234573201", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    docs = [(i, f"IBAN {number} {word} GIBAATWW") for i, (number, word) in enumerate((n, w) for n in numbers for w in ("BIC", "SWIFT", "1234", "é"))]
+    found = find_personal_data(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert [[r.text[s.start:s.end] for s in r.personal_data if s.kind == "iban"] for r in found] == [[n] for n in numbers for _ in range(4)]
+    assert {r.text.split()[1] for r in mask_personal_data(spark.createDataFrame(docs, SCHEMA)).collect()} == {"<iban>"}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.net", "/en/x", BLOCK)]
     urls = {"http://A.example.NET/en/1?q": ("a.example.net", "/en/1", "example.net/en/", ALLOW), "https://example.net/en/xy/": ("example.net", "/en/xy/", "example.net/en/x", BLOCK),
