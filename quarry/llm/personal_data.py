@@ -104,7 +104,7 @@ def _scores(kind: Kind, pieces: Column, found: Column) -> Column:
     def weigh(piece: Column, value: Column) -> Column:
         before = F.lower(F.substring(piece, -CONTEXT_CHARS, CONTEXT_CHARS))
         score = F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_WEIGHT).otherwise(0.0) - F.when(before.rlike(kind.against), CONTEXT_WEIGHT).otherwise(0.0)
-        return F.when(_confirmed(kind.name, value), F.least(F.lit(1.0), score))
+        return F.when(_confirmed(kind.name, value), F.least(F.lit(1.0), F.round(score, 2)))  # 0.7 - 0.2 is to reach 0.5
 
     return F.zip_with(F.slice(pieces, F.lit(1), F.size(found)), found, weigh)
 

@@ -53,9 +53,9 @@ def test_personal_data_in_very_long_runs(spark):
 
 
 def test_masking_keeps_everything_else(spark):
-    docs = [(1, "Mail to x.y@example.com, or call +1 (212) 555-0147."), (2, "IBAN DE89 3704 0044 0532 0130 00 é"), (3, "nothing"), (4, None)]
+    docs = [(1, "Mail to x.y@example.com, or call +1 (212) 555-0147."), (2, "IBAN DE89 3704 0044 0532 0130 00 é"), (3, "nothing"), (4, None), (5, "contact points: +49 30 1234567")]
     masked = mask_personal_data(spark.createDataFrame(docs, SCHEMA).withColumn("extra", F.lit(7)))
-    assert {r.doc_id: r.text for r in masked.collect()} == {1: "Mail to <email>, or call <phone>.", 2: "IBAN <iban> é", 3: "nothing", 4: None}
+    assert {r.doc_id: r.text for r in masked.collect()} == {1: "Mail to <email>, or call <phone>.", 2: "IBAN <iban> é", 3: "nothing", 4: None, 5: "contact points: <phone>"}
     assert masked.columns == ["doc_id", "text", "extra"]
 
 
