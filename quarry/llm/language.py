@@ -22,7 +22,8 @@ DICTIONARY_BYTES = 64 * 1024
 MAX_LANGUAGES = 500
 LEVEL = 5
 SHORT_BYTES = 300  # shorter texts are encoded in several word orders
-MIN_MARGIN = 0.0002  # of the best size; a narrower lead is rejected
+PART_BYTES = 512  # longer texts are encoded in parts of this size
+MIN_MARGIN = 0.05  # of the best size; a narrower lead is rejected
 TOO_SHORT = 50  # bytes of letters below which a narrow lead says nothing
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -77,12 +78,14 @@ class Compressors:
         words = letters(text)
         if not words or not self._by_lang:
             return UNDETERMINED, 0.0, True
-        forms = [words]
+        # Behind a long text a dictionary no longer helps, so each part of it gets its own.
+        forms, copies = [words[i:i + PART_BYTES] for i in range(0, len(words), PART_BYTES)], 1
         if len(words) < SHORT_BYTES:  # whole bytes are too coarse for one short text
             parts = words.split()
             forms = [b" " + b" ".join(parts[i:] + parts[:i]) + b" " for i in range(min(len(parts), 16))]
             forms += [form * 2 for form in forms]
-        sizes = sorted((sum(len(c.compress(x)) for x in forms) / len(forms), lang) for lang, c in self._by_lang.items())
+            copies = len(forms)
+        sizes = sorted((sum(len(c.compress(x)) for x in forms) / copies, lang) for lang, c in self._by_lang.items())
         best = sizes[0][0]
         others = sum(2.0 ** max(-1000.0, 8 * (best - size)) for size, _ in sizes[1:])
         narrow = len(sizes) > 1 and sizes[1][0] - best < MIN_MARGIN * best
@@ -94,7 +97,7 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], text
     columns of those names. Text that is null or has no letter is ``und`` with score 0.
     Rejected are such texts and those whose best language leads by less than MIN_MARGIN,
     unless they are shorter than TOO_SHORT.
-    Ties go to the first language by name. Long texts are encoded whole."""
+    Ties go to the first language by name. Long texts are encoded whole, in parts."""
     known = documents.sparkSession.sparkContext.broadcast(dictionaries)
     added = {"lang_pred": pa.string(), "lang_score": pa.float64(), "lang_rejected": pa.bool_()}
     rest = documents.drop(*added)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.language import identify_language, learn_dictionaries
+from quarry.llm.language import Compressors, identify_language, learn_dictionaries
 from quarry.llm.pack import SEQUENCE_TOKENS, Encoder, pack, plan, read_ranks
 from quarry.llm.personal_data import find_personal_data, mask_personal_data
 from quarry.llm.queries import ids_crc32
@@ -91,6 +91,21 @@ def test_language_of_held_out_texts(spark, sf01):
     assert {r.lang_pred for r in identify_language(odd, {}).collect()} == {"und"}
 
 
+def test_texts_are_rejected_by_content_and_not_by_length(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("text is not null and lang in ('de', 'en')")
+    held_out = F.col("doc_id") % 4 == 1
+    compressors = Compressors(learn_dictionaries(docs, ~held_out))
+    texts = {lang: [r.text for r in docs.where(held_out & (F.col("lang") == lang)).orderBy("doc_id").limit(100).collect()] for lang in ("de", "en")}
+    rng = random.Random(4)
+    for lang, own in texts.items():
+        words = " ".join(own).split()
+        found, _, rejected = compressors.classify(" ".join(rng.choices(words, k=4_000_000)))
+        assert found == lang and not rejected
+        assert sum(compressors.classify(text)[2] for text in own) <= 0.02 * len(own)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=2000)) for _ in range(50)]
+    assert sum(compressors.classify(text)[2] for text in noise) >= 45
+
+
 def test_lexicon_sees_through_disguise_and_respects_exceptions():
     word, phrase = fold("idiot").strip(), fold("idiot savant").strip()
     matcher = Matcher(Lexicon({word: 3.0}, [phrase], 0.1))
