@@ -94,10 +94,11 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 6
             if not left.num_rows or not right.num_rows:
                 return pa.table({name: pa.array([], pa.int64()) for name in names})
             matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1)
-            near = [p for p in pivots.value if len(p) == left["dim"][0].as_py()]
+            dim = left["dim"][0].as_py()
+            near = [p for p in pivots.value if len(p) == dim]  # none for a rare length: all candidates are evaluated
             ids, query_uids = right["vec_id"].to_numpy(), left["uid"].to_numpy()
             a, b, score = search_block(matrix(left), query_uids, matrix(right), right["uid"].to_numpy(), ids,
-                                       np.array(near, float).reshape(len(near), -1), k)
+                                       np.array(near, float).reshape(len(near), dim), k)
             return pa.table([pa.array(z) for z in (query_uids[a], left["vec_id"].to_numpy()[a], ids[b], score.astype(np.int64))], names)
 
         found = queries.groupBy("q", "c", "dim").cogroup(candidates.groupBy("q", "c", "dim")).applyInArrow(

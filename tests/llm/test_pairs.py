@@ -137,6 +137,14 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_nearest_vectors_of_rare_lengths(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(300)]
+    rows += [(1000 + 20 * n + j, [1.0 + j] * n) for n in range(3, 43) for j in (0, 1)]  # more lengths than pivots
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") >= 1000, k=5)
+    expected = [(1000 + 20 * n + j, 1, 1000 + 20 * n + 1 - j, 2 * n * 64 * 64) for n in range(3, 43) for j in (0, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_largest_rows_with_ties(spark):
     rows = spark.createDataFrame([(i, float(i // 7)) for i in range(700)], "id long, x double")
     for k in (0, 1, 10, 699, 700, 900):
