@@ -117,8 +117,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, learn_from: Column) -
         words = rated(seen, "word").where((F.col("share") >= MIN_SHARE) & (F.length("word") > 2)).orderBy(F.desc("n"), "word").limit(MAX_ENTRIES).collect()
         weights = {r.word: math.log2(1 + r.share / (1 - r.share + 1 / r.n) * clean_rate) for r in words}
         near = seen.where(F.col("word").isin(list(weights))) if weights else seen.limit(0)
-        phrases = [f"{r[0]} {r[1]}".strip() for pair in (("before", "word"), ("word", "after"))
-                   for r in rated(near, *pair).where(F.col("share") <= 1 - MIN_SHARE).limit(MAX_ENTRIES).collect()]
+        # At the edge of a text there is no neighbour, and so no phrase.
+        phrases = [f"{r[0]} {r[1]}" for pair in (("before", "word"), ("word", "after"))
+                   for r in rated(near.where((F.col(pair[0]) != "") & (F.col(pair[1]) != "")), *pair).where(F.col("share") <= 1 - MIN_SHARE).limit(MAX_ENTRIES).collect()]
     lexicon = Lexicon(weights, sorted(set(phrases)))
     known = documents.sparkSession.sparkContext.broadcast(lexicon)
 

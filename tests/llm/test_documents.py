@@ -124,6 +124,17 @@ def test_lexicon_is_learned_from_labels(spark):
     assert Matcher(learn_lexicon(table, labels.limit(0), F.lit(True))).score("scumbag") == 0
 
 
+def test_words_at_the_edge_of_clean_texts_stay_in_the_lexicon(spark):
+    rng = random.Random(9)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeou" for c in "mnprt"]
+    some = lambda: " ".join(rng.choice(words) for _ in range(15))
+    docs = [(i, f"{some()} scumbag {some()}" if i < 60 else f"scumbag {some()}" if i < 66 else some()) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(200)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(spark.createDataFrame(docs, SCHEMA), labels, F.lit(True))
+    assert fold("scumbag").strip() in lexicon.weights and not lexicon.exceptions
+    assert Matcher(lexicon).strength(docs[0][1]) > 0
+
+
 def test_plan_holds_every_piece_with_little_waste():
     rng = np.random.default_rng(1)
     counts = {int(s): int(n) for s, n in zip(range(1, 257), rng.integers(0, 400, 256))}
