@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import find_contamination
+from quarry.llm.filter_audit import audit_filters
 from quarry.llm.jaccard_join import link_similar
 from quarry.llm.language import identify_language, learn_dictionaries
+from quarry.llm.manifest import build_manifest
 from quarry.llm.nearest import top_inner_products
 from quarry.llm.pack import pack
+from quarry.llm.passages import remove_known_passages
 from quarry.llm.personal_data import find_personal_data, span_text
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.resample import resample
@@ -105,3 +108,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that repeat."""
     return remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def tamper_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks every document against a Merkle tree of the table. A fifth of the texts are
+    lower-cased on purpose, to show that the check notices it."""
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    changed = F.when(fold_of("doc_id", 5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    return build_manifest(_table(spark, tables_dir, "documents"), changed, with_proofs=False)
+
+
+def documents_without_known_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    return remove_known_passages(_table(spark, tables_dir, "documents"), with_text=False)

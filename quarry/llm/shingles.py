@@ -22,6 +22,7 @@ PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 
 _rng = np.random.default_rng(20240131)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
+EXACT_CODES = _BYTE_CODES.copy()  # tell A-Z from a-z
 _BYTE_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]  # folds A-Z
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -85,8 +86,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start, end and row bounds of all words in the rows that ``offsets`` cut."""
+def words(data: np.ndarray, offsets: np.ndarray, separators: bytes, codes: np.ndarray = _BYTE_CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start, end and row bounds of all words in the rows that ``offsets`` cut. A-Z
+    count as a-z unless ``codes`` are EXACT_CODES."""
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
     inside = np.zeros(len(data) + 1, bool)
@@ -98,7 +100,7 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.
     ends = np.flatnonzero(before & (~inside | row_start))
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
+    np.cumsum(codes[data] * up[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
