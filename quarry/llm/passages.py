@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.filters import key_filter, maybe_member
@@ -125,19 +125,23 @@ def _windows(recurring):
     return run
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(docs: pa.Table, spans: pa.Table) -> pa.Table:
     """The words of each passage, cut from its first document, for each shard that needs it."""
-    for batch in batches:
-        for doc_id, text, spans in zip(*batch.columns):
-            data = tidy(text.as_py())
-            spaces = np.flatnonzero(data == 32)
-            found = []
-            for span in spans.as_py():
-                end = min(len(spaces) - 1, span["start"] + span["n"] + WINDOW_WORDS - 1)
-                if span["start"] < end:
-                    found.append((span["shard"], data[spaces[span["start"]] + 1:spaces[end]].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([doc_id.as_py()] * len(found), pa.int64()),
-                                              pa.array([f[1] for f in found], pa.binary())], ["shard", "first", "passage"])
+    wanted = defaultdict(list)
+    for span in spans.to_pylist():
+        wanted[span["first"]].append(span)
+    found = []
+    for doc_id, text in zip(docs["doc_id"], docs["text"]):
+        if doc_id.as_py() not in wanted:
+            continue
+        data = tidy(text.as_py())
+        spaces = np.flatnonzero(data == 32)
+        for span in wanted[doc_id.as_py()]:
+            end = min(len(spaces) - 1, span["start"] + span["n"] + WINDOW_WORDS - 1)
+            if span["start"] < end:
+                found.append((span["shard"], span["first"], data[spaces[span["start"]] + 1:spaces[end]].tobytes()))
+    columns = list(zip(*found)) if found else [()] * 3
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["shard", "first", "passage"])
 
 
 class PassageFinder:
@@ -233,7 +237,11 @@ def remove_known_passages(documents: DataFrame, with_text: bool = True) -> DataF
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + n_bytes // SHARD_BYTES)))
+
+    def shard_of(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(1 + n_bytes // SHARD_BYTES))
+
+    docs = docs.withColumn("shard", shard_of(F.coalesce("doc_id", F.xxhash64("text"))))
     named = docs.where("doc_id is not null")
     with Workspace(spark, "known-passages") as work:
         seeds = (named.select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long").groupBy("seed")
@@ -248,10 +256,11 @@ def remove_known_passages(documents: DataFrame, with_text: bool = True) -> DataF
         in_order = Window.partitionBy("first", "shard").orderBy("place")
         runs = (later.select("first", "shard", "place", (F.col("place") - F.row_number().over(in_order)).alias("run"))
                 .groupBy("first", "shard", "run").agg(F.min("place").alias("start"), F.count("*").alias("n")))
-        spans = work.keep(runs.groupBy("first").agg(F.collect_list(F.struct("shard", "start", "n")).alias("spans")), "spans")
-        passages = work.keep(docs.join(spans, F.col("doc_id") == F.col("first")).select("doc_id", "text", "spans")
-                             .mapInArrow(_passages, "shard long, first long, passage binary"), "passages")
+        spans = work.keep(runs.select(shard_of(F.col("first")).alias("home"), "first", "shard", "start", "n"), "spans")
 
-        cleaned = docs.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(_clean, "doc_id long, n_words long, n_removed long, kept string")
+        # Both steps deal the documents in the same way, so Spark moves the texts only once.
+        dealt = docs.groupBy("shard")
+        passages = dealt.cogroup(spans.groupBy("home")).applyInArrow(_passages, "shard long, first long, passage binary")
+        cleaned = dealt.cogroup(passages.groupBy("shard")).applyInArrow(_clean, "doc_id long, n_words long, n_removed long, kept string")
         columns = ["doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), *(["kept"] if with_text else [])]
         return work.result(cleaned.select(*columns))
