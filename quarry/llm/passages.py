@@ -1,8 +1,10 @@
 """Removes long passages that an earlier document holds too, with automata of phrases.
 
-1. Confirm. Every run of WINDOW_WORDS words (a window) is hashed where its rarest-looking
-   phrase, the one with the smallest hash, occurs in several documents. Grouping the hashes
-   tells which windows recur, and the first document that holds each.
+1. Confirm. Every WINDOW_WORDS words in a row (a window) are represented by one phrase in
+   them, the one with the smallest hash. Where it stands for windows of several documents,
+   these are hashed. Grouping the hashes tells which windows recur, and the first document
+   that holds each. Neighbours mostly share their phrase. Where such a run of windows is the
+   same in all documents, it counts as one.
 2. Compile. Neighbouring windows with one first document make up a passage. Documents are
    dealt into shards of bounded size. Each shard gets the passages that occur in it, and
    compiles an Aho-Corasick automaton from phrases taken from them at a fixed distance: so
@@ -79,49 +81,67 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:count], values[size - width:size - width + count])
 
 
-def _hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, first word, hash and seed of every window of the texts, slice by slice."""
-    def windows(hashes: np.ndarray, bounds: np.ndarray, row: int, skipped: int):
-        if len(hashes) < WINDOW_WORDS:
-            return
-        found = _rolled(hashes, WINDOW_WORDS)
-        place = np.arange(len(found))
-        rows = np.searchsorted(bounds, place, "right") - 1
-        whole = place + WINDOW_WORDS <= bounds[rows + 1]  # windows don't cross texts
-        yield (row + rows[whole], (place - bounds[rows] + skipped)[whole], found[whole],
-               _least(_rolled(hashes, SEED_WORDS), WINDOW_WORDS - SEED_WORDS + 1)[whole])
-
+class Runs:
+    """Neighbouring windows of a text with one seed, as arrays over the runs: ``row``, ``place``
+    (number of the first word), ``length`` in windows, ``seed`` and ``hash``."""
+
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, row: int, skipped: int) -> None:
+        windows = _rolled(hashes, WINDOW_WORDS)
+        at = np.arange(len(windows))
+        rows = np.searchsorted(bounds, at, "right") - 1
+        whole = at + WINDOW_WORDS <= bounds[rows + 1]  # windows don't cross texts
+        seeds = _least(_rolled(hashes, SEED_WORDS), WINDOW_WORDS - SEED_WORDS + 1)[whole]
+        at, rows, self.windows = at[whole], rows[whole], windows[whole]
+        new = np.ones(len(at), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (rows[1:] != rows[:-1])
+        self.first = np.flatnonzero(new)  # in ``windows``
+        self.length = np.diff(np.append(self.first, len(at)))
+        self.row, self.seed = row + rows[new], seeds[new]
+        self.place = (at - bounds[rows])[new] + skipped
+        number = np.arange(len(at)) - np.repeat(self.first, self.length)
+        self.hash = np.add.reduceat(mix(self.windows + number.astype(np.uint64)), self.first) if len(at) else self.windows
+
+
+def _runs(texts: pa.Array) -> Iterator[Runs]:
     for first, data, offsets in slices(texts):
         if len(data) <= PIECE_BYTES:
             hashes, _, _, bounds = words(data, offsets, WHITESPACE, EXACT_CODES)
-            yield from windows(hashes, bounds, first, 0)
+            if len(hashes) >= WINDOW_WORDS:
+                yield Runs(hashes, bounds, first, 0)
             continue
         text = tidy(data.tobytes().decode("utf-8"))
         spaces = np.flatnonzero(text == 32)
         for a, b in pieces(spaces):
             part = text[spaces[a]:spaces[b]]
             hashes = words(part, np.array([0, len(part)]), WHITESPACE, EXACT_CODES)[0]
-            yield from windows(hashes, np.array([0, len(hashes)]), first, a)
+            if len(hashes) >= WINDOW_WORDS:
+                yield Runs(hashes, np.array([0, len(hashes)]), first, a)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for rows, _, _, seeds in _hashed(batch.column(1)):
-            new = np.ones(len(rows), bool)
-            new[1:] = (seeds[1:] != seeds[:-1]) | (rows[1:] != rows[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(seeds[new].view(np.int64)), pa.array(ids[rows[new]])], ["seed", "doc_id"])
+        for runs in _runs(batch.column(1)):
+            yield pa.RecordBatch.from_arrays([pa.array(runs.seed.view(np.int64)), pa.array(ids[runs.row]), pa.array(runs.hash.view(np.int64))], ["seed", "doc_id", "run"])
 
 
-def _windows(recurring):
+def _windows(recurring, mixed):
+    """Runs of windows that may recur: (window, n, shard, doc_id, place). ``window`` is the hash
+    of ``n`` windows, which is one where runs with the same seed differ."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, shards = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            for rows, places, hashes, seeds in _hashed(batch.column(1)):
-                hit = maybe_member(recurring.value, seeds)
-                rows = rows[hit]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), pa.array(shards[rows]), pa.array(ids[rows]), pa.array(places[hit])],
-                                                 ["window", "shard", "doc_id", "place"])
+            for runs in _runs(batch.column(1)):
+                hit = maybe_member(recurring.value, runs.seed)
+                single = hit & maybe_member(mixed.value, runs.seed)
+                whole = hit & ~single
+                length = runs.length[single]
+                number = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                rows = np.concatenate([runs.row[whole], np.repeat(runs.row[single], length)])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([runs.hash[whole], runs.windows[np.repeat(runs.first[single], length) + number]]).view(np.int64)),
+                    pa.array(np.concatenate([runs.length[whole], np.ones(len(number), np.int64)])), pa.array(shards[rows]), pa.array(ids[rows]),
+                    pa.array(np.concatenate([runs.place[whole], np.repeat(runs.place[single], length) + number]))], ["window", "n", "shard", "doc_id", "place"])
     return run
 
 
@@ -244,18 +264,19 @@ def remove_known_passages(documents: DataFrame, with_text: bool = True) -> DataF
     docs = docs.withColumn("shard", shard_of(F.coalesce("doc_id", F.xxhash64("text"))))
     named = docs.where("doc_id is not null")
     with Workspace(spark, "known-passages") as work:
-        seeds = (named.select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long").groupBy("seed")
-                 .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b"))
-        recurring = spark.sparkContext.broadcast(key_filter(seeds, "seed", FILTER_BITS))
+        seeds = work.keep(named.select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long, run long").groupBy("seed")
+                          .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.min("run") != F.max("run")).alias("mixed"))
+                          .where("a < b").select("seed", "mixed"), "seeds")
+        recurring, mixed = (spark.sparkContext.broadcast(key_filter(some, "seed", FILTER_BITS)) for some in (seeds, seeds.where("mixed")))
 
         # First per shard, so that a window in very many documents is spread over tasks.
-        windows = (named.select("doc_id", "text", "shard").mapInArrow(_windows(recurring), "window long, shard long, doc_id long, place long")
-                   .groupBy("window", "shard").agg(F.min("doc_id").alias("a"), F.min_by("place", "doc_id").alias("place"), F.max("doc_id").alias("b")))
-        alike = Window.partitionBy("window")
-        later = windows.select("shard", "b", F.min("a").over(alike).alias("first"), F.min_by("place", "a").over(alike).alias("place")).where("b > first")
-        in_order = Window.partitionBy("first", "shard").orderBy("place")
-        runs = (later.select("first", "shard", "place", (F.col("place") - F.row_number().over(in_order)).alias("run"))
-                .groupBy("first", "shard", "run").agg(F.min("place").alias("start"), F.count("*").alias("n")))
+        windows = (named.select("doc_id", "text", "shard").mapInArrow(_windows(recurring, mixed), "window long, n long, shard long, doc_id long, place long")
+                   .groupBy("window", "n", "shard").agg(F.min("doc_id").alias("a"), F.min_by("place", "doc_id").alias("place"), F.max("doc_id").alias("b")))
+        alike = Window.partitionBy("window", "n")
+        later = windows.select("shard", "n", "b", F.min("a").over(alike).alias("first"), F.min_by("place", "a").over(alike).alias("place")).where("b > first")
+        so_far = Window.partitionBy("first", "shard").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        runs = (later.select("first", "shard", "place", "n", (F.col("place") - F.coalesce(F.sum("n").over(so_far), F.lit(0))).alias("run"))
+                .groupBy("first", "shard", "run").agg(F.min("place").alias("start"), F.sum("n").alias("n")))
         spans = work.keep(runs.select(shard_of(F.col("first")).alias("home"), "first", "shard", "start", "n"), "spans")
 
         # Both steps deal the documents in the same way, so Spark moves the texts only once.
