@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quarry.operators.compare import same_rows
 from quarry.session import output_path, prepare
@@ -76,12 +78,20 @@ JSON_OPTIONS = {
 }
 
 
+def _strings(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), change(F.col(c))).otherwise(F.col(c)) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
+    """Null is written as a backslash and N. So texts that begin with a backslash get
+    another one in front, which ``read_csv`` takes away."""
+    df = _strings(df, lambda c: F.concat(F.lit("\\"), c))
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).options(**CSV_OPTIONS).csv(path)
+    return _strings(spark.read.schema(declared).options(**CSV_OPTIONS).csv(path), lambda c: F.substr(c, F.lit(2)))
 
 
 def write_json(df: DataFrame, path: str) -> None:

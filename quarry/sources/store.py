@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def cluster_for_write(df: DataFrame, partition_by: list[str], spread: str | None = None) -> DataFrame:
@@ -116,3 +117,19 @@ class Workspace:
     def result(self, df: DataFrame) -> DataFrame:
         df.write.parquet(self._result)
         return self.spark.read.schema(df.schema).parquet(self._result)
+
+
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the one that readers of the tables below ``root`` see.
+
+    A version is a folder with all tables of one load. Publishing adds one small table that
+    names it, which appears at once or not at all; earlier versions stay as they are."""
+    number = spark.read.parquet(f"{root}/published").agg(F.max("number")).first()[0] if path_exists(spark, f"{root}/published") else 0
+    spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("errorifexists").parquet(f"{root}/published/number={number + 1}")
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The version published last, None before the first."""
+    if not path_exists(spark, f"{root}/published"):
+        return None
+    return spark.read.parquet(f"{root}/published").agg(F.max_by("version", "number")).first()[0]

@@ -79,7 +79,8 @@ def test_bounded_event_dedup_drops_late_replays(spark, scratch):
 
 def test_only_one_whole_json_object_counts(spark):
     samples = {'{"a":1}': True, " {} ": True, '{"a":{"b":[1]}}': True, "{'v':1}": False, '{"a":1} x': False, '{"a":1}{"b":2}': False,
-               '{},"y":1': False, "[1]": False, "1": False, "": False, '{"a":': False, "null": False, None: None}
+               '{},"y":1': False, "[1]": False, "1": False, "": False, '{"a":': False, "null": False, None: None,
+               '{"v":1}}': False, '{"a":1}} {"b":1}': False, '{"end":1}': True, '{"x":1},"end":2,"y":{}': False}
     rows = spark.createDataFrame([(t,) for t in samples], "t string").select("t", is_json_object(F.col("t")))
     assert dict(map(tuple, rows.collect())) == samples
 
@@ -93,7 +94,7 @@ def test_payload_keys_count_a_scan_once(spark):
 
 
 def test_csv_keeps_every_string(spark, scratch):
-    rows = [(i, t) for i, t in enumerate(["", None, " x ", "a,b", 'say "hi"', "two\nlines", '""', "\\", "é"])]
+    rows = [(i, t) for i, t in enumerate(["", None, " x ", "a,b", 'say "hi"', "two\nlines", '""', "\\", "é", "\\N", "\\\\N", "N"])]
     df = spark.createDataFrame(rows, "i int, t string").coalesce(1)
     write_csv(df, f"{scratch}/csv")
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", df.schema).collect())) == rows
