@@ -25,6 +25,7 @@ from quarry.operators.percentiles import nearest_rank
 from quarry.operators.sessions import assign_sessions
 from quarry.plans.parcels import REFERENCE_ROWS, with_zone
 from quarry.session import output_path, prepare
+from quarry.sources.compaction import MERGED_BATCH, finish_compaction
 from quarry.sources.store import Workspace, cluster_for_write, read_back, write_table
 from quarry.sources.tables import read_table
 
@@ -101,8 +102,7 @@ def quarantined(flagged: DataFrame) -> DataFrame:
 BACKFILL_FIRST_DAY = dt.date(2025, 3, 1)
 BACKFILL_LAST_DAY = dt.date(2025, 3, 7)
 # The clean scan table has a folder for each day, and in it one for each batch that brought
-# scans. Recomputed days have a single batch, numbered before all ingested ones.
-BACKFILL_BATCH = -1
+# scans. Recomputed days have a single batch, like merged ones.
 
 
 def backfill_days(spark: SparkSession, scans: DataFrame, parcels: DataFrame, table: str,
@@ -112,11 +112,12 @@ def backfill_days(spark: SparkSession, scans: DataFrame, parcels: DataFrame, tab
     other partitions keep their files. Only scans of those days are read (copies share
     scanned_at, so the day filter is applied before de-duplication). Returns the rows now
     stored for those days."""
+    finish_compaction(spark, table)
     lo = ts_lit(f"{first_day.isoformat()} 00:00:00")
     hi = ts_lit(f"{(last_day + dt.timedelta(days=1)).isoformat()} 00:00:00")
     window = scans.where((F.col("scanned_at") >= lo) & (F.col("scanned_at") < hi))
     with Workspace(spark, "backfill") as work:
-        fresh = work.keep(ingest_scans_df(window, parcels), "days").withColumn("batch_id", F.lit(BACKFILL_BATCH))
+        fresh = work.keep(ingest_scans_df(window, parcels), "days").withColumn("batch_id", F.lit(MERGED_BATCH))
         for n in range((last_day - first_day).days + 1):
             day = first_day + dt.timedelta(days=n)
             (fresh.where(F.col("scan_day") == F.lit(day)).drop("scan_day").write.mode("overwrite")
