@@ -2,9 +2,8 @@
 
 An attempt to deliver has a deadline. When time, which is the latest ``received_at`` so far,
 has passed it and no outcome is known, an alert is raised; an outcome that arrives later
-withdraws it. State is kept in tables partitioned by day: each batch reads only the days whose
-deadlines it passes, and those of the late scans in it. A batch writes to folders of its own
-number, so one that runs again after a failure replaces what it wrote before.
+withdraws it. Each batch reads only the days whose deadlines it passes, and those of the late
+scans in it.
 """
 
 from __future__ import annotations
@@ -15,61 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.time import ts_lit, utc_day
-from quarry.operators.dedup import first_per_key
 from quarry.plans.scans import CLOCK_FLOOR
 from quarry.session import output_path, prepare
-from quarry.sources.store import path_exists
 from quarry.streaming.common import run_available
-from quarry.streaming.scans import RETENTION, scan_stream, write_batch
+from quarry.streaming.daylog import advance, extent, instant, on_days, remember, stored, unseen_scans, write_batch
+from quarry.streaming.scans import scan_stream
 
 PATIENCE = dt.timedelta(hours=12)
 ATTEMPT = "OUT_FOR_DELIVERY"
 OUTCOMES = ["DELIVERED", "EXCEPTION"]
 
-SEEN_SCHEMA = "scan_id bigint, received_at timestamp, received_day date, batch_id int"
 STEP_SCHEMA = ("scan_id bigint, parcel_id bigint, depot_id bigint, scan_type string, scanned_at timestamp, "
                "scan_day date, batch_id int")
 NEWS_SCHEMA = ("scan_id bigint, parcel_id bigint, depot_id bigint, out_at timestamp, withdrawn boolean, "
                "scan_day date, batch_id int")
-CLOCK_SCHEMA = "latest timestamp, batch_id int"
 ALERT_COLUMNS = ["scan_id", "parcel_id", "depot_id", "out_at"]
 
 
-def _stored(spark: SparkSession, path: str, declared: str, before: int | None = None) -> DataFrame:
-    """What batches (those before number ``before``) have written to the table at ``path``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], declared)
-    rows = spark.read.schema(declared).parquet(path)
-    return rows if before is None else rows.where(F.col("batch_id") < before)
-
-
-def _on_days(column: str, first: dt.datetime, last: dt.datetime) -> Column:
-    """Filter on a day partition that keeps the instants from ``first`` to ``last``."""
-    return F.col(column).between(F.lit(first.date()), F.lit(last.date()))
-
-
-def _range(rows: DataFrame, column: str) -> tuple[dt.datetime, dt.datetime] | None:
-    """First and last instant (UTC) in ``column``, None without rows."""
-    text = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    low, high = rows.agg(F.date_format(F.min(column), text), F.date_format(F.max(column), text)).first()
-    return None if low is None else (dt.datetime.fromisoformat(low), dt.datetime.fromisoformat(high))
-
-
-def _instant(value: dt.datetime) -> Column:
-    return ts_lit(value.isoformat(sep=" "))
-
-
-def unseen_scans(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """The first received copy of each scan in ``batch`` that no earlier batch brought. Only
-    the days within reach of the batch's oldest scan are searched."""
-    first = first_per_key(batch, ["scan_id"], ["received_at"])
-    received = _range(batch, "received_at")
-    if received is None:
-        return first
-    known = _stored(spark, seen, SEEN_SCHEMA, batch_id).where(F.col("received_day") >= F.lit((received[0] - RETENTION).date()))
-    return first.join(known.select("scan_id"), "scan_id", "left_anti")
-
-
 def _settles(attempt: str, outcome: str) -> Column:
     """Whether an outcome belongs to an attempt."""
     late = F.unix_micros(F.col(f"{outcome}.scanned_at")) - F.unix_micros(F.col(f"{attempt}.out_at"))
@@ -80,23 +41,23 @@ def _raised(steps: DataFrame, before: dt.datetime | None, now: dt.datetime, batc
     """Attempts whose deadline passes with this batch, without an outcome so far."""
     old = F.lit(False)
     if before is not None:  # deadlines that earlier batches left open
-        old = (F.col("batch_id") < batch_id) & _on_days("scan_day", before - PATIENCE, now - PATIENCE) & (F.col("scanned_at") >= _instant(before - PATIENCE))
-    due = steps.where((F.col("scan_type") == ATTEMPT) & (F.col("scanned_at") < _instant(now - PATIENCE)) & (old | (F.col("batch_id") == batch_id)))
+        old = (F.col("batch_id") < batch_id) & on_days("scan_day", before - PATIENCE, now - PATIENCE) & (F.col("scanned_at") >= instant(before - PATIENCE))
+    due = steps.where((F.col("scan_type") == ATTEMPT) & (F.col("scanned_at") < instant(now - PATIENCE)) & (old | (F.col("batch_id") == batch_id)))
     due = due.withColumnRenamed("scanned_at", "out_at")
-    reach = _range(due, "out_at")
+    reach = extent(due, "out_at")
     if reach is None:
         return due
-    outcomes = steps.where(F.col("scan_type").isin(OUTCOMES) & _on_days("scan_day", reach[0], reach[1] + PATIENCE))
+    outcomes = steps.where(F.col("scan_type").isin(OUTCOMES) & on_days("scan_day", reach[0], reach[1] + PATIENCE))
     return due.alias("a").join(outcomes.alias("o"), _settles("a", "o"), "left_anti")
 
 
 def _withdrawn(steps: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
     """Standing alerts for which this batch brought an outcome."""
     outcomes = steps.where((F.col("batch_id") == batch_id) & F.col("scan_type").isin(OUTCOMES))
-    reach = _range(outcomes, "scanned_at")
+    reach = extent(outcomes, "scanned_at")
     if reach is None:
         return news.where("false")
-    alerts = standing_alerts(news.where(_on_days("scan_day", reach[0] - PATIENCE, reach[1])))
+    alerts = standing_alerts(news.where(on_days("scan_day", reach[0] - PATIENCE, reach[1])))
     return alerts.alias("a").join(outcomes.alias("o"), _settles("a", "o"), "left_semi")
 
 
@@ -110,32 +71,28 @@ def missed_delivery_stream(spark: SparkSession, source_dir: str, target: str, ch
     """Raise an alert for every attempt that has had no outcome for PATIENCE, and withdraw it
     when one arrives after all. ``target/news`` lists both as they happen; returned are the
     alerts standing at the end. Copies of a scan count once, as received first, if they are
-    received within RETENTION. Scans from reset clocks are left out."""
+    received a few days apart at most. Scans from reset clocks are left out."""
     seen, steps_path, news_path, clock = (f"{target}/{t}" for t in ("seen", "steps", "news", "clock"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = unseen_scans(spark, batch, seen, batch_id).persist()
-        write_batch(fresh.select("scan_id", "received_at", utc_day(F.col("received_at")).alias("received_day")), seen, batch_id, ["received_day"])
+        remember(fresh, seen, batch_id)
         relevant = fresh.where(F.col("scan_type").isin(ATTEMPT, *OUTCOMES) & (F.col("scanned_at") >= ts_lit(CLOCK_FLOOR)))
         write_batch(relevant.select("scan_id", "parcel_id", "depot_id", "scan_type", "scanned_at", utc_day(F.col("scanned_at")).alias("scan_day")),
                     steps_path, batch_id, ["scan_day"])
         fresh.unpersist()
-        received = _range(batch, "received_at")
+        received = extent(batch, "received_at")
         if received is None:
             return
-        passed = _range(_stored(spark, clock, CLOCK_SCHEMA, batch_id), "latest")
-        before = passed[1] if passed else None
-        now = max(received[1], before or received[1])
-        write_batch(spark.range(1).select(_instant(now).alias("latest")), clock, batch_id)
-
-        steps = _stored(spark, steps_path, STEP_SCHEMA).where(F.col("batch_id") <= batch_id)
+        before, now = advance(spark, clock, received[1], batch_id)
+        steps = stored(spark, steps_path, STEP_SCHEMA).where(F.col("batch_id") <= batch_id)
         raised = _raised(steps, before, now, batch_id).select(*ALERT_COLUMNS, F.lit(False).alias("withdrawn"))
-        withdrawn = _withdrawn(steps, _stored(spark, news_path, NEWS_SCHEMA, batch_id), batch_id).select(*ALERT_COLUMNS, F.lit(True).alias("withdrawn"))
+        withdrawn = _withdrawn(steps, stored(spark, news_path, NEWS_SCHEMA, batch_id), batch_id).select(*ALERT_COLUMNS, F.lit(True).alias("withdrawn"))
         write_batch(raised.unionByName(withdrawn).withColumn("scan_day", utc_day(F.col("out_at"))), news_path, batch_id, ["scan_day"])
 
     run_available(scan_stream(spark, source_dir, glob, files_per_batch).writeStream
                   .foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return standing_alerts(_stored(spark, news_path, NEWS_SCHEMA))
+    return standing_alerts(stored(spark, news_path, NEWS_SCHEMA))
 
 
 def missed_delivery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
