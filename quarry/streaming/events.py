@@ -8,59 +8,50 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_day
 from quarry.session import output_path, prepare
-from quarry.sources.store import path_exists
 from quarry.sources.tables import schema
-from quarry.streaming.common import file_stream, final_watermark, run_available
+from quarry.streaming.common import file_stream, run_available
+from quarry.streaming.daylog import advance, closing_windows, extent, instant, open_windows, stored, write_batch
 
-LATENESS = "1 hour"
-WINDOW = "1 day"
+LATENESS = dt.timedelta(hours=1)
+WINDOW = dt.timedelta(days=1)
 WINDOW_COLUMNS = ["window_start", "window_end", "event_type", "n_events", "total_value"]
-WINDOW_SCHEMA = (
-    "window_start timestamp, window_end timestamp, event_type string, n_events bigint, total_value double")
+WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, event_type string, n_events bigint, total_value double, "
+                 "window_day date, batch_id int")
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    return df.where(F.col("ts").isNotNull()).withColumn("_et", F.col("ts").cast("timestamp"))
+def _summed(parts: DataFrame) -> DataFrame:
+    """Whole windows from the counts of single batches."""
+    return parts.groupBy("window_start", "window_end", "event_type").agg(F.sum("n_events").alias("n_events"), F.sum("total_value").alias("total_value"))
 
 
-def daily_type_counts(df: DataFrame) -> DataFrame:
-    """Rows per (daily window of ts, event_type) with n_events and total_value; works on
-    a streaming or a static DataFrame."""
-    g = df.groupBy(F.window("_et", WINDOW).alias("w"), "event_type").agg(
-        F.count("*").alias("n_events"), F.sum("value").alias("total_value"))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "event_type", "n_events", "total_value")
-
-
-def window_counts_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def window_counts_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                          glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Count events per type in daily event-time windows as files arrive.
-
-    Windows are appended to the Parquet sink once the watermark (largest event time
-    seen minus one hour) has passed them, each exactly once, also across restarts.
-    When the available input is exhausted, windows still open are added from the
-    input rows past the final watermark, so the returned table is complete.
-    """
-    src = _event_time(file_stream(spark, source_dir, schema("events"), glob, files_per_batch))
-    counts = daily_type_counts(src.withWatermark("_et", LATENESS))
-    q = run_available(counts.writeStream.format("parquet").outputMode("append")
-                      .option("path", sink).option("checkpointLocation", checkpoint))
-    closed = spark.read.schema(WINDOW_SCHEMA).parquet(sink) if path_exists(spark, sink) else None
-    wm = final_watermark(q)
-    static = _event_time(spark.read.schema(schema("events")).option("pathGlobFilter", glob or "*")
-                         .parquet(source_dir))
-    if wm:
-        cut = dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
-        static = static.where(F.col("_et") >= F.lit(cut) - F.expr("INTERVAL 1 DAY"))
-    open_windows = daily_type_counts(static)
-    if closed is not None:
-        open_windows = open_windows.join(closed.select("window_start", "event_type"),
-                                         [open_windows["window_start"] == closed["window_start"],
-                                          open_windows["event_type"].eqNullSafe(closed["event_type"])],
-                                         "left_anti")
-        return closed.select(*WINDOW_COLUMNS).unionByName(open_windows.select(*WINDOW_COLUMNS))
-    return open_windows.select(*WINDOW_COLUMNS)
+    """Count events per type in daily windows of event time as files arrive.
+
+    Each batch leaves its counts, so no event is read twice. Events more than LATENESS older
+    than the newest one of earlier batches are late and dropped. Once the newest event is that
+    far past a window, it is final: its counts are added up and go to ``target/final``, once.
+    Returned are the final windows and those still open, with their counts so far."""
+    parts, final, clock = f"{target}/parts", f"{target}/final", f"{target}/clock"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where("ts is not null").withColumn("at", F.col("ts").cast("timestamp")).persist()
+        times = extent(events, "at")
+        if times is not None:
+            before, now = advance(spark, clock, times[1], batch_id)
+            in_time = events if before is None else events.where(F.col("at") >= instant(before - LATENESS))
+            counts = in_time.groupBy(F.window("at", "1 day").alias("w"), "event_type").agg(F.count("*").alias("n_events"), F.sum("value").alias("total_value"))
+            write_batch(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "n_events", "total_value",
+                                      utc_day(F.col("w.start")).alias("window_day")), parts, batch_id, ["window_day"], spread="event_type")
+            write_batch(_summed(closing_windows(stored(spark, parts, WINDOW_SCHEMA, batch_id + 1), before, now, LATENESS, WINDOW)), final, batch_id)
+        events.unpersist()
+
+    run_available(file_stream(spark, source_dir, schema("events"), glob, files_per_batch).writeStream
+                  .foreachBatch(handle).option("checkpointLocation", checkpoint))
+    still_open = open_windows(spark, stored(spark, parts, WINDOW_SCHEMA), clock, LATENESS, WINDOW)
+    return stored(spark, final, WINDOW_SCHEMA).select(*WINDOW_COLUMNS).unionByName(_summed(still_open).select(*WINDOW_COLUMNS))
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +59,8 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     finds no new input and must not add any rows."""
     prepare(spark)
     base = output_path(spark, "stream_window_counts")
-    window_counts_stream(spark, tables_dir, f"{base}/sink", f"{base}/checkpoint", glob="events.parquet")
-    return window_counts_stream(spark, tables_dir, f"{base}/sink", f"{base}/checkpoint", glob="events.parquet")
+    window_counts_stream(spark, tables_dir, base, f"{base}/checkpoint", glob="events.parquet")
+    return window_counts_stream(spark, tables_dir, base, f"{base}/checkpoint", glob="events.parquet")
 
 
 def dedup_events_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,

@@ -86,10 +86,27 @@ def test_parcel_status_matches_batch(spark, scratch):
 
 def test_hourly_counts_match_batch(spark, scratch):
     out = run_each_file(spark, scratch, lambda src: SS.scan_counts_stream(
-        spark, src, f"{scratch}/sink", f"{scratch}/c", glob=None))
-    batch = SS.hourly_counts(unique_scans(SS.countable(all_scans(spark))))
-    assert same_rows(out, batch)
-    assert out.where(F.col("n_scans") > 1).count() == 0
+        spark, src, f"{scratch}/t", f"{scratch}/c", glob=None))
+    got = sorted((r.window_start, r.depot_id or 0, r.n_scans, r.n_parcels) for r in out.withColumn("window_start", F.unix_seconds("window_start")).collect())
+    hours = [(at(1, 8), 7), (at(1, 9), 7), (at(1, 10), 0), (at(1, 12), 8), (at(2, 8), 8), (at(3, 11), 9)]
+    assert got == [(int(h.timestamp()), depot, 1, 1) for h, depot in hours]
+
+
+def test_hours_become_final_three_days_later(spark, scratch):
+    def scan(i, parcel, scanned, received):
+        return (i, parcel, 7, "ARRIVE", scanned, received, "dv", None)
+
+    batches = [[scan(1, 1, at(1, 8), at(1, 9)), scan(2, 1, at(1, 8, 30), at(1, 9)), scan(3, 2, at(1, 9), at(1, 9, 30))],
+               [scan(4, 2, at(1, 8, 59), at(4, 8, 58)), scan(5, 3, at(1, 7), at(4, 8, 59)), scan(1, 1, at(1, 8), at(3, 9))],  # the fifth is too late
+               [scan(6, 3, at(4, 9), at(4, 9))],
+               []]
+    finals = []
+    for rows in batches:
+        land(spark, f"{scratch}/in", rows)
+        out = SS.scan_counts_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c", glob=None)
+        finals.append(spark.read.schema(SS.COUNT_SCHEMA).parquet(f"{scratch}/t/final").count())
+    assert finals == [0, 0, 1, 1]
+    assert sorted((r.n_scans, r.n_parcels) for r in out.collect()) == [(1, 1), (1, 1), (3, 2)]
 
 
 EVENTS = [
@@ -107,7 +124,7 @@ def test_event_window_counts_and_replay_dedup(spark, scratch):
     out = None
     for rows in EVENTS:
         spark.createDataFrame(rows, schema("events")).coalesce(1).write.mode("append").parquet(landing)
-        out = SE.window_counts_stream(spark, landing, f"{scratch}/sink", f"{scratch}/c")
+        out = SE.window_counts_stream(spark, landing, f"{scratch}/t", f"{scratch}/c")
     got = sorted((r.window_start.date().isoformat(), r.event_type, r.n_events, r.total_value) for r in out.collect())
     assert got == sorted([("2024-01-01", "view", 1, 1.0), ("2024-01-01", "purchase", 2, 19.0),
                           ("2024-01-02", None, 1, None), ("2024-01-03", "view", 1, 2.0)])
@@ -118,3 +135,20 @@ def test_event_window_counts_and_replay_dedup(spark, scratch):
         dedup = SE.dedup_events_stream(spark, replay, f"{scratch}/dsink", f"{scratch}/dc")
     ids = [r.event_id for r in dedup.collect()]
     assert sorted(ids) == [1, 2, 3, 4, 5]
+
+
+def test_late_events_are_dropped_and_final_windows_stay(spark, scratch):
+    def event(i, day, hour, minute=0):
+        return (i, dt.datetime(2024, 1, day, hour, minute), 5, "view", 1.0, "{}")
+
+    batches = [[event(1, 1, 22), event(2, 2, 0, 30)],
+               [event(3, 1, 23, 30), event(4, 1, 23, 29), event(5, 2, 0, 59)],  # an hour behind is in time, more is late
+               [event(6, 2, 1, 0)],  # the first day is final
+               [event(7, 1, 23, 59), event(8, 2, 9)],
+               []]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema("events")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        out = SE.window_counts_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c")
+        seen.append((spark.read.schema(SE.WINDOW_SCHEMA).parquet(f"{scratch}/t/final").count(), sorted((r.window_start.day, r.n_events) for r in out.collect())))
+    assert seen == [(0, [(1, 1), (2, 1)]), (0, [(1, 2), (2, 2)]), (1, [(1, 2), (2, 3)]), (1, [(1, 2), (2, 4)]), (1, [(1, 2), (2, 4)])]
