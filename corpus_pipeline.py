@@ -29,10 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies. Rows that
-    repeat an id with the same text count as one."""
-    copies = link_similar(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies. Different texts
+    under one id are different documents; rows that repeat both count as one."""
+    keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
+    groups = link_similar(keyed, "_document").join(keyed.select("_document", "doc_id").distinct(), "_document")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_document")).alias("least")).select("least._document")
+    return keyed.join(kept, "_document", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
