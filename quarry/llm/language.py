@@ -8,6 +8,7 @@ each dictionary, and the shortest result names its language.
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,7 +27,9 @@ PART_BYTES = 512  # longer texts are encoded in parts of this size
 MIN_MARGIN = 0.05  # of the best size; a narrower lead is rejected
 TOO_SHORT = 50  # bytes of letters below which a narrow lead says nothing
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Fractions, circled numbers and the like count as word signs, but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 
 
 def letters(text: str | None) -> bytes:
