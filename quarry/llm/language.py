@@ -8,7 +8,6 @@ each dictionary, and the shortest result names its language.
 from __future__ import annotations
 
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,15 +26,14 @@ PART_BYTES = 512  # longer texts are encoded in parts of this size
 MIN_MARGIN = 0.05  # of the best size; a narrower lead is rejected
 TOO_SHORT = 50  # bytes of letters below which a narrow lead says nothing
 
-# Fractions, circled numbers and the like count as word signs, but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> bytes:
     """The words of a text in lower case, with a space around each; empty without letters."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode("utf-8", "replace") if words else b""
+    # Fractions, circled numbers and the like count as signs of a word, but are no letters.
+    return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(documents: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text",

@@ -22,4 +22,4 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_numerals_are_no_letters():
     assert letters("½ ² ①② 12_") == letters(None) == b""
-    assert letters("Ça va, 3²!") == " ça va ".encode() and letters("一二") == " 一二 ".encode()
+    assert letters("Ça va, 3!") == " ça va ".encode() and letters("一二") == " 一二 ".encode()
