@@ -15,7 +15,8 @@ Pairs are not listed within a group of copies. Sets that share an index entry ar
 compared with the most typical of them; then only sets that are still in different
 components are compared with each other. So every link between components is found. A short
 sketch of each set bounds how much two sets differ, so pairs that merely share a passage
-are not listed either.
+are not listed either. A shared passage gives many index entries with the same sets; they
+are folded into one, with their number as its weight.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SHINGLE_WORDS = 5
 # most a million frequent tokens, whatever the size of the corpus.
 FREQUENT_SHARE = 1e-6
 EXTRA = 16  # prefixes are longer than needed by one token in so many of the set
-SKETCH_WORDS = 4  # of 64 bits
+SKETCH_WORDS = 8  # of 64 bits
 COUNT_TOKENS = 2_000_000  # tokens that a task holds before it folds its counts
 
 
@@ -210,24 +211,29 @@ def _close() -> Column:
 
 
 def _promising(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs (a, b; one row for each shared entry) that may be similar by size and sketch and
-    share as many entries as two similar sets must."""
+    """Pairs (a, b; with the weight of each shared entry) that may be similar by size and
+    sketch and share as many entries as two similar sets must."""
     least = F.greatest(F.lit(1), F.floor(F.least("n_a", "n_b") / EXTRA))
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).join(_traits(sizes, "a"), "a").join(_traits(sizes, "b"), "b")
+    return (pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared")).join(_traits(sizes, "a"), "a").join(_traits(sizes, "b"), "b")
             .where(_close()).where(~F.col("plain_a") | ~F.col("plain_b") | (F.col("shared") >= least)).select("a", "b"))
 
 
 def _shared_entries(index: DataFrame, work: Workspace) -> DataFrame:
-    """Index entries under which several sets stand.
+    """Groups of sets that stand together under index entries: (entry, cls, plain, weight), the
+    weight being the number of entries that hold just this group.
 
     A single rare token has a bounded share of all rows, so its sets can meet in one task;
-    a combination may belong to a very large group of copies and is only aggregated."""
+    a combination may belong to a very large group of copies and is only aggregated.
+    Groups are told apart by sums over their fingerprints. Should two groups have the same,
+    they are compared as one and no pair is lost; a weight may be too high, never too low."""
     whole = Window.partitionBy("entry")
-    single = (index.where("not combined").withColumns({"least": F.min("cls").over(whole), "most": F.max("cls").over(whole)})
-              .where("least <> most").select("entry", "cls", "plain"))
+    group = {"least": F.min("cls"), "most": F.max("cls"), "high": F.sum(F.shiftrightunsigned("cls", 32)), "low": F.sum(F.col("cls").bitwiseAND(0xFFFFFFFF))}
+    single = index.where("not combined").withColumns({name: of.over(whole) for name, of in group.items()}).where("least <> most")
     combined = index.where("combined").distinct()
-    ends = combined.groupBy("entry").agg(F.min("cls").alias("least"), F.max("cls").alias("most")).where("least <> most")
-    return work.keep(single.union(combined.join(ends, "entry").select("entry", "cls", "plain")), "shared")
+    groups = combined.groupBy("entry").agg(*(of.alias(name) for name, of in group.items())).where("least <> most")
+    columns = [F.xxhash64("high", "low").alias("entry"), "cls", "plain"]
+    together = single.select(*columns).union(combined.join(groups, "entry").select(*columns))
+    return work.keep(together.groupBy("entry", "cls").agg(F.min("plain").alias("plain"), F.count("*").alias("weight")), "shared")
 
 
 def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -252,27 +258,27 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         shared = _shared_entries(index, work)
 
         # Sets that share too few entries with all others together have no partner.
-        per_set = shared.groupBy("cls").agg(F.count("*").alias("entries"), F.min("plain").alias("plain"))
+        per_set = shared.groupBy("cls").agg(F.sum("weight").alias("entries"), F.min("plain").alias("plain"))
         sizes = rows.where("n > 0").groupBy("cls").agg(*(F.min(c).alias(c) for c in ("n", *_SKETCH)))
         # A set is typical when much of its prefix is in other sets too. Ties: by fingerprint.
         oddity = F.shiftleft((1000 - 1000 * F.col("entries") / (F.col("entries") + F.col("n"))).cast("long"), 48) + F.shiftrightunsigned("cls", 16)
         sizes = work.keep(per_set.join(sizes, "cls").where(
             ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain", *_SKETCH, oddity.alias("oddity")), "sizes")
-        shared = work.keep(shared.join(sizes.select("cls", "oddity"), "cls").select("entry", "cls", "oddity"), "shared")
+        shared = work.keep(shared.join(sizes.select("cls", "oddity"), "cls").select("entry", "cls", "weight", "oddity"), "shared")
 
         typical = shared.groupBy("entry").agg(F.min_by("cls", "oddity").alias("typical"))
-        stars = shared.join(typical, "entry").where("cls <> typical").select(F.least("typical", "cls").alias("a"), F.greatest("typical", "cls").alias("b"))
+        stars = shared.join(typical, "entry").where("cls <> typical").select(F.least("typical", "cls").alias("a"), F.greatest("typical", "cls").alias("b"), "weight")
         stars = work.keep(_promising(stars, sizes), "pairs")
         links = work.keep(_verify(stars, docs, work), "links")
         placed = components(links, work)
 
         # What is left to compare: sets under one entry in different components.
         label = F.coalesce("component", "cls")
-        at = work.keep(shared.join(placed.withColumnRenamed("node", "cls"), "cls", "left").select("entry", "cls", label.alias("label")), "placed")
+        at = work.keep(shared.join(placed.withColumnRenamed("node", "cls"), "cls", "left").select("entry", "cls", "weight", label.alias("label")), "placed")
         mixed = at.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("entry")
         at = work.keep(at.join(mixed, "entry"), "mixed")
-        a, b = (at.select("entry", F.col("cls").alias(k), F.col("label").alias(f"label_{k}")).join(_traits(sizes, k), k) for k in "ab")
-        across = a.join(b, "entry").where("a < b and label_a <> label_b").where(_close()).select("a", "b")
+        a, b = (at.select("entry", F.col("cls").alias(k), F.col("weight").alias(f"weight_{k}"), F.col("label").alias(f"label_{k}")).join(_traits(sizes, k), k) for k in "ab")
+        across = a.join(b, "entry").where("a < b and label_a <> label_b").where(_close()).select("a", "b", F.least("weight_a", "weight_b").alias("weight"))
         across = work.keep(_promising(across, sizes).join(stars, ["a", "b"], "left_anti"), "pairs")
         if not across.isEmpty():
             placed = components(links.union(_verify(across, docs, work)), work)
