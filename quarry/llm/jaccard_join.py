@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 # most a million frequent tokens, whatever the size of the corpus.
 FREQUENT_SHARE = 1e-6
 EXTRA = 16  # prefixes are longer than needed by one token in so many of the set
-SKETCH_WORDS = 8  # of 64 bits
+SKETCH_BITS = 256, 8192  # least and most; between them, two or more for each token
 COUNT_TOKENS = 2_000_000  # tokens that a task holds before it folds its counts
 
 
@@ -60,12 +60,13 @@ def _sets(batches: Iterator[pa.RecordBatch], repeats: bool) -> Iterator[tuple[ob
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
     """Whether an odd number of tokens falls on each bit. Two sets differ in at least as many
-    tokens as their sketches differ in bits."""
-    bits = np.bincount((tokens % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    tokens as their sketches differ in bits. Longer sets have longer sketches."""
+    least, most = SKETCH_BITS
+    size = min(most, max(least, 1 << (2 * len(tokens) - 1).bit_length()))
+    return np.packbits((np.bincount((tokens % np.uint64(size)).astype(np.int64), minlength=size) & 1).astype(np.uint8)).view(np.int64)
 
 
-_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+_SURVEYED = ["id", "n", "key", "frequent", "sketch"]
 
 
 def _survey(share: float):
@@ -99,11 +100,10 @@ def _survey(share: float):
                         keys, counts = fold()
                         new, held = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                              pa.array(np.zeros(len(ids), bool)), *map(pa.array, np.array(sketches, np.int64).reshape(-1, SKETCH_WORDS).T.copy())],
-                                             ["id", "n", "key", "frequent", *_SKETCH])
+                                              pa.array(np.zeros(len(ids), bool)), pa.array(sketches, pa.list_(pa.int64()))], _SURVEYED)
         keys, counts = fold()
         yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(counts), pa.array(keys.view(np.int64)), pa.array(np.ones(len(keys), bool)),
-                                          *[pa.nulls(len(keys), pa.int64())] * SKETCH_WORDS], ["id", "n", "key", "frequent", *_SKETCH])
+                                          pa.nulls(len(keys), pa.list_(pa.int64()))], _SURVEYED)
     return run
 
 
@@ -200,14 +200,23 @@ def _verify(pairs: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _traits(sizes: DataFrame, side: str) -> DataFrame:
-    return sizes.select(F.col("cls").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "plain", *_SKETCH)))
+    return sizes.select(F.col("cls").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "plain", "sketch")))
 
 
 def _close() -> Column:
     """Whether sizes and sketches of the sets a and b leave room for the similarity: similar
     sets differ in at most a seventh of their joint size."""
-    differing = sum(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in _SKETCH)
-    return (3 * F.greatest("n_a", "n_b") <= 4 * F.least("n_a", "n_b")) & (7 * differing <= F.col("n_a") + F.col("n_b"))
+    words = F.least(F.size("sketch_a"), F.size("sketch_b"))
+
+    def folded(side: str) -> Column:
+        """The sketch as it would be with fewer bits. Sets of similar size have equally long
+        sketches, or one is twice as long."""
+        longer = F.col(f"sketch_{side}")
+        return F.when(F.size(longer) == words, longer).otherwise(
+            F.zip_with(F.slice(longer, 1, words), F.slice(longer, words + 1, words), lambda x, y: x.bitwiseXOR(y)))
+
+    differing = F.aggregate(F.zip_with(folded("a"), folded("b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return F.when(3 * F.greatest("n_a", "n_b") <= 4 * F.least("n_a", "n_b"), 7 * differing <= F.col("n_a") + F.col("n_b")).otherwise(False)
 
 
 def _promising(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -250,8 +259,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     spark: SparkSession = documents.sparkSession
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     with Workspace(spark, "similar-documents") as work:
-        survey = work.keep(docs.mapInArrow(_survey(FREQUENT_SHARE), "id long, n long, key long, frequent boolean, " + ", ".join(f"{s} long" for s in _SKETCH)), "survey")
-        rows = survey.where("not frequent").select("id", "n", F.col("key").alias("cls"), *_SKETCH)
+        survey = work.keep(docs.mapInArrow(_survey(FREQUENT_SHARE), "id long, n long, key long, frequent boolean, sketch array<long>"), "survey")
+        rows = survey.where("not frequent").select("id", "n", F.col("key").alias("cls"), "sketch")
         n_tokens = rows.agg(F.sum("n")).first()[0] or 0
         frequent = spark.sparkContext.broadcast(_frequent_tokens(survey, n_tokens))
         index = work.keep(docs.mapInArrow(_index(frequent), "entry long, cls long, combined boolean, plain boolean"), "index")
@@ -259,11 +268,11 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
         # Sets that share too few entries with all others together have no partner.
         per_set = shared.groupBy("cls").agg(F.sum("weight").alias("entries"), F.min("plain").alias("plain"))
-        sizes = rows.where("n > 0").groupBy("cls").agg(*(F.min(c).alias(c) for c in ("n", *_SKETCH)))
+        sizes = rows.where("n > 0").groupBy("cls").agg(F.min("n").alias("n"), F.any_value("sketch").alias("sketch"))
         # A set is typical when much of its prefix is in other sets too. Ties: by fingerprint.
         oddity = F.shiftleft((1000 - 1000 * F.col("entries") / (F.col("entries") + F.col("n"))).cast("long"), 48) + F.shiftrightunsigned("cls", 16)
         sizes = work.keep(per_set.join(sizes, "cls").where(
-            ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain", *_SKETCH, oddity.alias("oddity")), "sizes")
+            ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain", "sketch", oddity.alias("oddity")), "sizes")
         shared = work.keep(shared.join(sizes.select("cls", "oddity"), "cls").select("entry", "cls", "weight", "oddity"), "shared")
 
         typical = shared.groupBy("entry").agg(F.min_by("cls", "oddity").alias("typical"))
