@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import baskets, documents, events, network, parcels, quality, scans, service, shippers, sql_script, star, tables
+from quarry.plans import baskets, customers, documents, events, network, parcels, quality, scans, service, shippers, sql_script, star, tables
 from quarry.streaming import events as stream_events
 from quarry.streaming import scans as stream_scans
 from tests.helpers import duck, rows
@@ -77,6 +77,7 @@ CASES = [
     (service.depot_capacity_alerts, service.DEPOT_CAPACITY_ALERTS_SQL),
     (service.revenue_by_tier_at_booking, service.REVENUE_BY_TIER_AT_BOOKING_SQL),
     (baskets.parts_bought_together, baskets.PARTS_BOUGHT_TOGETHER_SQL),
+    (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL),
 ]
 
 
