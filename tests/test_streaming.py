@@ -6,12 +6,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.compare import same_rows
 from quarry.operators.dedup import unique_scans
 from quarry.plans.scans import daily_throughput_df, ingest_scans_df
-from quarry.sources.tables import schema
+from quarry.sources.tables import read_table, schema
 from quarry.streaming import events as SE
 from quarry.streaming import scans as SS
 
@@ -152,3 +153,12 @@ def test_late_events_are_dropped_and_final_windows_stay(spark, scratch):
         out = SE.window_counts_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c")
         seen.append((spark.read.schema(SE.WINDOW_SCHEMA).parquet(f"{scratch}/t/final").count(), sorted((r.window_start.day, r.n_events) for r in out.collect())))
     assert seen == [(0, [(1, 1), (2, 1)]), (0, [(1, 2), (2, 2)]), (1, [(1, 2), (2, 3)]), (1, [(1, 2), (2, 4)]), (1, [(1, 2), (2, 4)])]
+
+
+@pytest.mark.parametrize("job", [SS.incremental_depot_rollup, SS.stream_scan_counts])
+def test_table_may_be_a_folder_of_files(spark, data_root, scratch, job):
+    source = f"{data_root}/sf0.001"
+    for table in ("scans", "parcels"):
+        read_table(spark, source, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    expected = job(spark, source)
+    assert not expected.isEmpty() and same_rows(expected, job(spark, scratch))
