@@ -155,7 +155,7 @@ def test_late_events_are_dropped_and_final_windows_stay(spark, scratch):
     assert seen == [(0, [(1, 1), (2, 1)]), (0, [(1, 2), (2, 2)]), (1, [(1, 2), (2, 3)]), (1, [(1, 2), (2, 4)]), (1, [(1, 2), (2, 4)])]
 
 
-@pytest.mark.parametrize("job", [SS.incremental_depot_rollup, SS.stream_scan_counts, ingest_scans, SS.stream_parcel_status])
+@pytest.mark.parametrize("job", [SS.incremental_depot_rollup, SS.stream_scan_counts, ingest_scans, SS.stream_parcel_status, SS.stream_scan_dedup])
 def test_table_may_be_a_folder_of_files(spark, data_root, scratch, job):
     source = f"{data_root}/sf0.001"
     for table in ("scans", "parcels"):
