@@ -9,7 +9,9 @@ across documents, and the rest follows from them:
 * Neighbouring windows mostly share theirs. Such a run is compared as a whole; inside a
   repeated passage, whole runs repeat.
 * Only where runs with one representative differ, at the edges of passages, are single
-  windows compared, once for each different run.
+  windows compared, once for each different run. The text of such runs is sent to where
+  those with the same representative meet, since it is far smaller than a hash for each of
+  its windows. Only for very common representatives are hashes sent, to be spread.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ SEEDS = REPEAT_BYTES - SEED_BYTES + 1  # in each window
 FILTER_BITS = 26
 RUN_WINDOWS = 128  # longer runs are cut, so that a window's place fits in 7 bits
 COMPARED_TOGETHER = 1_000_000  # windows, about, that a task compares before sending them on
+COMMON = 1000  # runs with one representative, beyond which they don't meet in one task
 
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -48,13 +51,23 @@ def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return choose(wide[:count], wide[SEEDS - width:SEEDS - width + count])
 
 
-class Runs:
-    """Runs of windows with one representative, in a slice of texts."""
+class Hashed:
+    """Hashes of any parts of some text."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray) -> None:
         up, self._inverse = powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * up[:-1], out=self._sums[1:])
+
+    def hashes(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[start + length] - self._sums[start]) * self._inverse[start] + np.uint64(1) * np.asarray(length).astype(np.uint64))
+
+
+class Runs(Hashed):
+    """Runs of windows with one representative, in a slice of texts."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        super().__init__(data)
         count = len(data) - REPEAT_BYTES + 1
         if count <= 0 or np.diff(offsets).max() < REPEAT_BYTES:
             self.row = self.start = self.length = np.zeros(0, np.int64)
@@ -83,9 +96,6 @@ class Runs:
         chosen = seeds[seeds == most]
         self.periodic = np.isin(self.seed, chosen[1:][chosen[1:] == chosen[:-1]])
 
-    def hashes(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return mix((self._sums[start + length] - self._sums[start]) * self._inverse[start] + np.uint64(1) * np.asarray(length).astype(np.uint64))
-
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Representatives with the hash of their run; how often, and whether its windows may
@@ -100,18 +110,80 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(seeds):
+    """Runs that may repeat, with the places of their first windows. Equal texts that come
+    together count as one, ``n`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(1).to_numpy()
-            for first, data, offsets in slices(batch.column(0)):
+            keys, row_of, n = np.unique(batch.column(1).to_numpy(), return_index=True, return_counts=True)
+            for first, data, offsets in slices(batch.column(0).take(pa.array(row_of))):
                 runs = Runs(data, offsets)
                 hit = maybe_member(seeds.value, runs.seed)
                 row = runs.row[hit]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[first + row]), pa.array(runs.start[hit] - offsets[row]), pa.array(runs.length[hit]),
-                                                  pa.array(runs.seed[hit].view(np.int64)), pa.array(runs.hash[hit].view(np.int64))], ["text_key", "start", "length", "seed", "run"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first + row]), pa.array(runs.start[hit] - offsets[row], pa.int32()), pa.array(runs.length[hit], pa.int32()),
+                                                  pa.array(runs.hash[hit].view(np.int64)), pa.array(n[first + row])], ["text_key", "start", "length", "run", "n"])
+    return run
+
+
+def numbered(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each of the counts, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _texts(seeds, common):
+    """The text of each different run, for runs whose representative isn't common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                runs = Runs(data, offsets)
+                hit = maybe_member(seeds.value, runs.seed) & ~maybe_member(common.value, runs.seed)
+                new = [i for i in np.flatnonzero(hit) if (h := int(runs.hash[i])) not in seen and not seen.add(h)]
+                size = runs.length[new] + REPEAT_BYTES - 1
+                text = data[np.repeat(runs.start[new], size) + numbered(size)]
+                ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.seed[new].view(np.int64)), pa.array(runs.hash[new].view(np.int64)),
+                                                  pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(text)])], ["seed", "run", "text"])
     return run
 
 
+def _repeated_places(runs: pa.Table) -> pa.RecordBatch:
+    """(run, places): the numbers of the windows that stand at several places in these runs."""
+    _, first = np.unique(runs["run"].to_numpy(), return_index=True)
+    runs = runs.take(pa.array(first)).combine_chunks()
+    counts = pc.binary_length(runs["text"]).to_numpy().astype(np.int64) - REPEAT_BYTES + 1
+    window = [np.zeros(0, np.uint64)]
+    for chunk in runs["text"].chunks:
+        for _, data, offsets in slices(chunk):
+            n = np.diff(offsets) - REPEAT_BYTES + 1
+            window.append(Hashed(data).hashes(np.repeat(offsets[:-1], n) + numbered(n), REPEAT_BYTES))
+    window = np.concatenate(window)
+    order = np.argsort(window)
+    same = window[order[1:]] == window[order[:-1]]
+    repeated = np.zeros(len(window), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    found = np.bincount(np.repeat(np.arange(len(counts)), counts)[repeated], minlength=len(counts))
+    places = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found)]), pa.int32()), pa.array(numbered(counts)[repeated], pa.int32()))
+    keep = pa.array(found > 0)
+    return pa.RecordBatch.from_arrays([pa.array(runs["run"].to_numpy()).filter(keep), places.filter(keep)], ["run", "places"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the windows of runs with one representative. The runs come in its order."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows * SEEDS >= COMPARED_TOGETHER:
+            runs = pa.Table.from_batches(held)
+            seed = runs["seed"].to_numpy()
+            whole = int(np.searchsorted(seed, seed[-1]))  # more runs may follow for the last one
+            if whole:
+                yield _repeated_places(runs.slice(0, whole))
+            held, rows = runs.slice(whole).to_batches(), len(seed) - whole
+    if rows:
+        yield _repeated_places(pa.Table.from_batches(held))
+
+
 def _windows(seeds):
     """The windows of each different run: (window, place), the place being the run's hash
     with the number of the window in its last bits. Where a window repeats among those that
@@ -137,7 +209,7 @@ def _windows(seeds):
                 runs = Runs(data, offsets)
                 new = [i for i in np.flatnonzero(maybe_member(seeds.value, runs.seed)) if (h := int(runs.hash[i])) not in seen and not seen.add(h)]
                 length = runs.length[new]
-                number = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                number = numbered(length)
                 held.append((runs.hashes(np.repeat(runs.start[new], length) + number, REPEAT_BYTES), np.repeat(runs.hash[new], length) | number.astype(np.uint64)))
                 size += len(number)
                 if size >= COMPARED_TOGETHER:
@@ -147,6 +219,22 @@ def _windows(seeds):
     return run
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each text that touch or overlap once their windows are removed."""
+    for batch in batches:
+        ranges = batch.column(1)
+        spans, row = ranges.flatten(), np.repeat(np.arange(len(ranges)), pc.list_value_length(ranges).to_numpy())
+        start = spans.field(0).to_numpy().astype(np.int64) + (row << 32)  # texts are shorter than that
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate((start + spans.field(1).to_numpy() + REPEAT_BYTES - 1)[order])
+        new = np.ones(len(start), bool)
+        new[1:] = (start[1:] > end[:-1]) | (start[1:] >> 32 != start[:-1] >> 32)
+        last = np.append(new[1:], True)[:len(new)]
+        merged = pa.StructArray.from_arrays([pa.array(start[new] & (2**32 - 1), pa.int32()), pa.array(end[last] - start[new] - REPEAT_BYTES + 1, pa.int32())], ["start", "length"])
+        bounds = np.searchsorted(start[new] >> 32, np.arange(len(ranges) + 1))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), merged)], ["text_key", "ranges"])
+
+
 def remove_ranges(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[bytes, int]:
     """The text without all windows that start in the given runs, and the number of gaps."""
     if not len(starts):
@@ -189,24 +277,29 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     with Workspace(spark, "without-repeats") as work:
         seeds = (docs.select("text").mapInArrow(_seeds, "seed long, run long, n long, self boolean").groupBy("seed")
                  .agg(F.min("run").alias("a"), F.max("run").alias("b"), F.sum("n").alias("n"), F.max("self").alias("self")))
-        seeds = work.keep(seeds.where("n > 1 or self").select("seed", (F.col("self") | (F.col("a") != F.col("b"))).alias("mixed")), "seeds")
+        seeds = work.keep(seeds.where("n > 1 or self").select("seed", (F.col("self") | (F.col("a") != F.col("b"))).alias("mixed"), (F.col("n") > COMMON).alias("common")), "seeds")
         repeated = spark.sparkContext.broadcast(key_filter(seeds, "seed", FILTER_BITS))
         mixed = spark.sparkContext.broadcast(key_filter(seeds.where("mixed"), "seed", FILTER_BITS))
+        common = spark.sparkContext.broadcast(key_filter(seeds.where("mixed and common"), "seed", FILTER_BITS))
 
-        runs = work.keep(keyed.select("text", "text_key").mapInArrow(_runs(repeated), "text_key long, start long, length long, seed long, run long"), "runs")
-        whole = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run", F.lit(None).cast("array<int>").alias("places"))
-
+        met = docs.select("text").mapInArrow(_texts(mixed, common), "seed long, run long, text binary").repartition("seed").sortWithinPartitions("seed")
+        parts = met.mapInArrow(_compare, "run long, places array<int>")
         alike = Window.partitionBy("window")
-        parts = (docs.select("text").mapInArrow(_windows(mixed), "window long, place long")
+        spread = (docs.select("text").mapInArrow(_windows(common), "window long, place long")
                  .withColumns({"a": F.min("place").over(alike), "b": F.max("place").over(alike)}).where("window & 1 = 1 or a <> b")
                  .groupBy(F.col("place").bitwiseAND(~(RUN_WINDOWS - 1)).alias("run"))
                  .agg(F.collect_set(F.col("place").bitwiseAND(RUN_WINDOWS - 1).cast("int")).alias("places")))
-        found = work.keep(whole.union(parts.join(whole, "run", "left_anti")), "found")
+        parts = parts.union(spread) if common.value.any() else parts
+
+        # A run that stands at several places is removed as a whole, of others the windows that do.
+        runs = work.keep(keyed.select("text", "text_key").mapInArrow(_runs(repeated), "text_key long, start int, length int, run long, n long"), "runs")
+        whole = runs.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run", F.lit(None).cast("array<int>").alias("places"))
+        found = work.keep(whole.union(parts), "found")
         one = F.array(F.struct("start", "length"))
-        single = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).cast("long").alias("length")))
-        ranges = (runs.dropDuplicates(["text_key", "start"]).join(found, "run").select("text_key", F.when(F.col("places").isNull(), one).otherwise(single).alias("ranges"))
-                  .groupBy("text_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-        ranges = work.keep(ranges, "ranges")
+        single = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).alias("length")))
+        ranges = (runs.drop("n").join(found, "run").select("text_key", F.when(F.col("places").isNull(), one).otherwise(single).alias("ranges"))
+                  .groupBy("text_key").agg(F.flatten(F.collect_set("ranges")).alias("ranges")))
+        ranges = work.keep(ranges.mapInArrow(_merge, "text_key long, ranges array<struct<start:int,length:int>>"), "ranges")
 
         # Texts without any repeat need not meet the ranges, so they are not shuffled.
         with_ranges = spark.sparkContext.broadcast(key_filter(ranges, "text_key"))

@@ -71,9 +71,9 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut an Arrow string array into runs of rows of about ``limit`` bytes (a longer text
+    """Cut an Arrow string or binary array into runs of rows of about ``limit`` bytes (a longer text
     makes a run of its own): first row, UTF-8 bytes, and row offsets. Null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()

@@ -9,9 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import jaccard_join
+from quarry.llm import jaccard_join, repeats
 from quarry.llm.decontaminate import find_contamination, sketch_length
 from quarry.llm.jaccard_join import index_entries, link_similar
 from quarry.llm.nearest import top_inner_products
@@ -104,7 +105,9 @@ def test_a_sketch_is_longer_than_what_a_match_may_lack():
     assert all(min(n, n // 4 + 1) <= sketch_length(n) <= n for n in range(1, 3000))
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 3])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     rng = random.Random(4)
     passages = ["".join(rng.choice("abcdé ") for _ in range(n)) for n in (150, 200, 201, 260, 500)]
     part = lambda: rng.choice([rng.choice(passages), "".join(rng.choice("xyz") for _ in range(rng.randrange(150)))])
