@@ -2,8 +2,9 @@
 
 Every vector's distances to some pivots are computed once. By the triangle inequality,
 each pivot gives a lower bound for the distance of a query and a candidate; the largest
-of them gives an upper bound for their inner product. Candidates are evaluated in the
-order of that bound, until it falls below the k-th best score found.
+of them gives an upper bound for their inner product. Candidates with similar distances
+are put into tiles, which share a bound. The tiles with the highest bounds are evaluated
+first; of the others, those whose bound reaches the k-th best score found.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from quarry.sources.store import Workspace
 PIVOTS = 24
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 4096
-AT_ONCE = 128  # queries whose bounds are held at once
-FIRST_STEP = 512  # candidates evaluated before the first test for stopping
+AT_ONCE = 128  # queries evaluated at once
+TILE = 128  # candidates that share a bound
+FIRST_TILES = 8  # evaluated before others are left out
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -34,30 +36,51 @@ def search_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, uids
     """(query row, vector row, score) of the ``k`` best vectors for each query in a block,
     leaving out the vector whose uid is the query's ``own``."""
     exact = np.float64 if max(np.abs(queries).max(), np.abs(vectors).max()) ** 2 * vectors.shape[1] < 2**52 else object
-    order = np.argsort(ids, kind="stable")  # so that a stable sort by score puts smaller ids first
-    vectors, uids = vectors[order], uids[order]
-    wide, table = vectors.astype(float), _distances(vectors.astype(float), pivots).T.copy()
-    norms, exact_vectors = (wide * wide).sum(1), vectors.astype(exact)
+
+    def by_pivot(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that puts rows near the same pivot together, and their distances in it."""
+        to_pivots = _distances(rows.astype(float), pivots)
+        order = np.lexsort((to_pivots.min(1), to_pivots.argmin(1))) if len(pivots) else np.arange(len(rows))
+        return order, to_pivots[order]
+
+    order, table = by_pivot(vectors)
+    vectors, uids, ids = vectors[order].astype(exact), uids[order], ids[order]
+    starts = np.arange(0, len(vectors), TILE)
+    near, far = np.minimum.reduceat(table, starts), np.maximum.reduceat(table, starts)
+    norms = np.maximum.reduceat((vectors.astype(float) ** 2).sum(1), starts)
+    query_order, query_table = by_pivot(queries)
     found = []
     for start in range(0, len(queries), AT_ONCE):
-        q = queries[start:start + AT_ONCE].astype(float)
-        mine, exact_q = own[start:start + AT_ONCE], queries[start:start + AT_ONCE].astype(exact)
-        to_pivots, gap = _distances(q, pivots), np.zeros((len(q), len(vectors)))
+        rows, to_pivots = query_order[start:start + AT_ONCE], query_table[start:start + AT_ONCE]
+        q, gap = queries[rows].astype(exact), np.zeros((len(rows), len(starts)))
         for p in range(len(pivots)):
-            np.maximum(gap, np.abs(to_pivots[:, p:p + 1] - table[p]), out=gap)
-        bound = ((q * q).sum(1)[:, None] + norms - gap * gap) / 2
-        bound += 1e-9 * (np.abs(bound) + norms) + 1e-6  # rounding never hides a candidate
-        for i in range(len(q)):
-            by_bound, done, step = np.argsort(-bound[i]), 0, FIRST_STEP
-            best, scores = np.zeros(0, np.int64), np.zeros(0, exact)
-            while done < len(by_bound) and (len(best) < k or bound[i, by_bound[done]] >= scores[-1]):
-                some = by_bound[done:done + step]
-                some = some[uids[some] != mine[i]]
-                best = np.concatenate([best, some])
-                scores = np.concatenate([scores, exact_vectors[some] @ exact_q[i]])
-                top = np.lexsort((best, -scores))[:k]
-                best, scores, done, step = best[top], scores[top], done + step, step * 2
-            found.append((np.full(len(best), start + i), order[best], scores))
+            d = to_pivots[:, p:p + 1]
+            np.maximum(gap, np.maximum(near[:, p] - d, d - far[:, p]), out=gap)
+        lengths = (q.astype(float) ** 2).sum(1)[:, None] + norms
+        bound = (lengths - gap * gap) / 2 + 1e-9 * lengths + 1e-6  # rounding never hides a candidate
+        scores = np.full((len(rows), len(vectors)), -np.inf, exact)
+
+        def evaluate(tiles: np.ndarray) -> np.ndarray:
+            some = (starts[tiles][:, None] + np.arange(TILE)).ravel()
+            some = some[some < len(vectors)]
+            new = q @ vectors[some].T
+            new[uids[some] == own[rows][:, None]] = -np.inf
+            scores[:, some] = new
+            return new
+
+        best_first = np.argsort(-bound.max(0))
+        first = evaluate(best_first[:FIRST_TILES])
+        least = np.sort(first, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(rows), -np.inf, exact)
+        others = best_first[FIRST_TILES:]
+        others = others[(bound[:, others] >= least[:, None].astype(float)).any(0)]
+        if len(others):
+            evaluate(others)
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        score = scores[row, column]
+        top = np.lexsort((ids[column], -score, row))
+        row, column, score = row[top], column[top], score[top]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        found.append((rows[row[rank < k]], order[column[rank < k]], score[rank < k]))
     return tuple(np.concatenate([f[j] for f in found]) for j in range(3))
 
 

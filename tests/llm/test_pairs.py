@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.llm import jaccard_join, repeats
 from quarry.llm.decontaminate import find_contamination, sketch_length
 from quarry.llm.jaccard_join import index_entries, link_similar
-from quarry.llm.nearest import top_inner_products
+from quarry.llm.nearest import search_block, top_inner_products
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.resample import largest, resample
 
@@ -140,6 +141,32 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("size", [50, 2**28])  # products of large components need exact integers
+def test_far_vectors_are_left_out_without_losing_any(size):
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-size, size, (12, 6))
+    vectors = centres[rng.integers(0, 12, 4000)] + rng.integers(-2, 3, (4000, 6))
+    ids = rng.permutation(4000) // 2
+    a, b, score = search_block(vectors[:300], np.arange(300), vectors, np.arange(4000), ids, centres.astype(float), 7)
+    found = {i: [] for i in range(300)}
+    for i, j, s in zip(a, b, score):
+        found[i].append((-int(s), int(ids[j])))
+    exact = vectors.astype(object)
+    for i in range(300):
+        assert found[i] == sorted((-s, int(ids[j])) for j, s in enumerate(exact @ exact[i]) if j != i)[:7]
+
+
+def test_search_takes_no_longer_than_some_products_of_matrices():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(64 * rng.normal(size=(8192, 64)) / 8).astype(np.int64)
+    began = time.process_time()
+    search_block(vectors[:1024], np.arange(1024), vectors, np.arange(8192), np.arange(8192), vectors[:24].astype(float), 20)
+    took, began = time.process_time() - began, time.process_time()
+    for _ in range(20):
+        np.sort(vectors[:1024].astype(float) @ vectors.T.astype(float)[:, :1024])
+    assert took < 5 * (time.process_time() - began)
+
+
 def test_nearest_vectors_of_rare_lengths(spark):
     rows = [(i, [float(i % 7), 1.0]) for i in range(300)]
     rows += [(1000 + 20 * n + j, [1.0 + j] * n) for n in range(3, 43) for j in (0, 1)]  # more lengths than pivots
