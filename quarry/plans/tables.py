@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,17 @@ def profile_df(df: DataFrame) -> DataFrame:
     """One row per column: position, name, type, rows, nulls, distinct non-null values
     and min/max rendered as text.
 
-    All columns are profiled in a single aggregation pass; the one-row result is turned
-    into one row per column with ``inline`` (no driver round trip).
+    Distinct values are counted for each column on its own: counting them in one pass would
+    repeat every row for every column. All else takes a single pass over the table.
     """
     aggs = [F.count("*").alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count_if(c.isNull()).alias(f"_nulls{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
             F.min(c).cast("string").alias(f"_min{i}"),
             F.max(c).cast("string").alias(f"_max{i}"),
         ]
-    one = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
@@ -40,13 +39,16 @@ def profile_df(df: DataFrame) -> DataFrame:
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").cast("bigint").alias("n_rows"),
             F.col(f"_nulls{i}").cast("bigint").alias("n_nulls"),
-            F.col(f"_nd{i}").cast("bigint").alias("n_distinct"),
             F.col(f"_min{i}").alias("min_value"),
             F.col(f"_max{i}").alias("max_value"),
         )
         for i, f in enumerate(df.schema.fields)
     ])
-    return one.select(F.inline(rows))
+    distinct = reduce(DataFrame.union, (
+        df.select(F.col(f"`{f.name}`").alias("v")).distinct().agg(F.lit(i + 1).alias("position"), F.count("v").alias("n_distinct"))
+        for i, f in enumerate(df.schema.fields)))
+    return df.agg(*aggs).select(F.inline(rows)).join(F.broadcast(distinct), "position").select(
+        "position", "column_name", "data_type", "n_rows", "n_nulls", "n_distinct", "min_value", "max_value")
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
