@@ -21,12 +21,13 @@ def integrity_checks_df(depots: DataFrame, shippers: DataFrame, updates: DataFra
     shipper_ids = shippers.select(F.col("shipper_id").alias("_shipper")).union(updates.select("shipper_id")).distinct()
     here, origin, dest = (depot_ids.select(F.col("_id").alias(k)) for k in ("_here", "_origin", "_dest"))
 
-    scan_keys = scans.groupBy("scan_id", "parcel_id", "depot_id").agg(F.count("*").alias("_rows"))
-    scan_refs = scan_keys.join(parcel_ids, F.col("parcel_id") == F.col("_parcel"), "left").join(
-        here, F.col("depot_id") == F.col("_here"), "left").agg(
-        F.count_distinct(F.when(F.col("_parcel").isNull(), F.col("scan_id"))).alias("parcel"),
-        F.count_distinct(F.when(F.col("depot_id").isNotNull() & F.col("_here").isNull(), F.col("scan_id"))).alias("depot"),
-        (F.sum("_rows") - F.count_distinct("scan_id")).alias("repeated"))
+    # Only scans with a broken reference are gathered by scan id after the joins.
+    no_parcel, no_here = F.col("_parcel").isNull(), F.col("depot_id").isNotNull() & F.col("_here").isNull()
+    broken = scans.where("scan_id is not null").select("scan_id", "parcel_id", "depot_id").join(
+        parcel_ids, F.col("parcel_id") == F.col("_parcel"), "left").join(here, F.col("depot_id") == F.col("_here"), "left").where(
+        no_parcel | no_here).groupBy("scan_id").agg(F.max(no_parcel).alias("_no_parcel"), F.max(no_here).alias("_no_depot"))
+    scan_refs = broken.agg(F.count_if("_no_parcel").alias("parcel"), F.count_if("_no_depot").alias("depot"))
+    copies = scans.groupBy("scan_id").agg(F.count("*").alias("_rows")).agg((F.sum("_rows") - F.count("scan_id")).alias("n"))
     # Bookings are counted per shipper and depots first, so a dominant shipper is few rows.
     lanes = parcels.groupBy("shipper_id", "origin_depot_id", "dest_depot_id").agg(F.count("*").alias("_rows"))
     no_depot = F.col("_origin").isNull() | (F.col("dest_depot_id").isNotNull() & F.col("_dest").isNull())
@@ -36,8 +37,9 @@ def integrity_checks_df(depots: DataFrame, shippers: DataFrame, updates: DataFra
     changes = updates.groupBy("change_id").count().agg(F.sum(F.col("count") - 1).alias("n"))
     accounts = shippers.groupBy(trim_upper(F.col("account_ref"))).count().agg(F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("n"))
     return check_rows(
-        (scan_refs, {"scans_unknown_parcel": F.col("parcel"), "scans_unknown_depot": F.col("depot"), "scan_rows_repeated": F.col("repeated")}),
+        (scan_refs, {"scans_unknown_parcel": F.col("parcel"), "scans_unknown_depot": F.col("depot")}),
         (parcel_refs, {"parcels_unknown_shipper": F.col("shipper"), "parcels_unknown_depot": F.col("depot")}),
+        (copies, {"scan_rows_repeated": F.col("n")}),
         (changes, {"change_rows_repeated": F.col("n")}),
         (accounts, {"shipper_accounts_repeated": F.col("n")}))
 

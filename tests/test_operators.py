@@ -17,6 +17,8 @@ from quarry.operators.lookups import asof_value
 from quarry.operators.percentiles import nearest_rank
 from quarry.operators.sessions import assign_sessions
 from quarry.operators.streaks import longest_streaks
+from quarry.plans.quality import integrity_checks_df
+from quarry.plans.tables import profile_df
 
 UTC = dt.timezone.utc
 
@@ -149,3 +151,20 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
 def same_rows_list(a, b):
     return sorted(map(tuple, a.select(*sorted(a.columns)).collect()), key=str) == sorted(
         map(tuple, b.select(*sorted(b.columns)).collect()), key=str)
+
+
+def test_distinct_counts_do_not_repeat_every_row(spark):
+    rows = [(1, "a", -0.5), (1, None, 2.0), (None, "b", None), (3, "b", 2.0)]
+    profile = profile_df(spark.createDataFrame(rows, "id int, `a name` string, x double"))
+    assert [tuple(r) for r in profile.orderBy("position").collect()] == [
+        (1, "id", "int", 4, 1, 2, "1", "3"), (2, "a name", "string", 4, 1, 2, "a", "b"), (3, "x", "double", 4, 1, 2, "-0.5", "2.0")]
+    ids = lambda name, *values: spark.createDataFrame([(v,) for v in values], f"{name} long")
+    scans = spark.createDataFrame([(1, 1, 1), (1, 1, 1), (2, 9, 1), (2, 9, 1), (3, 1, 9), (4, 1, None), (5, 9, 9)], "scan_id long, parcel_id long, depot_id long")
+    parcels = spark.createDataFrame([(1, 1, 1, None)], "parcel_id long, shipper_id long, origin_depot_id long, dest_depot_id long")
+    shippers = spark.createDataFrame([(1, "a")], "shipper_id long, account_ref string")
+    updates = spark.createDataFrame([(1, 1)], "change_id long, shipper_id long")
+    checks = integrity_checks_df(ids("depot_id", 1), shippers, updates, parcels, scans)
+    found = dict(map(tuple, checks.collect()))
+    assert (found["scans_unknown_parcel"], found["scans_unknown_depot"], found["scan_rows_repeated"]) == (2, 2, 2)
+    for df in (profile, checks):
+        assert "Expand" not in df._jdf.queryExecution().optimizedPlan().toString()
