@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import MICROS_PER_DAY, utc_day
 from quarry.operators.dedup import unique_scans
+from quarry.operators.joins import spread_over_tasks
 from quarry.plans.scans import trusted
 from quarry.session import prepare
 from quarry.sources.tables import read_table
@@ -21,8 +22,9 @@ ARRIVALS = ["PICKUP", "ARRIVE", "EXCEPTION"]  # scans after which a parcel is in
 def stays(scans: DataFrame, parcels: DataFrame) -> DataFrame:
     """(depot_id, since, until) in microseconds: each time a booked parcel is in a depot, until
     its next scan of any kind; ``until`` is null where none follows."""
-    known = trusted(unique_scans(scans, ["scan_id", "parcel_id", "depot_id", "scan_type", "scanned_at"]))
-    known = known.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
+    n = scans.count()
+    known = trusted(unique_scans(spread_over_tasks(scans, n, "scan_id"), ["scan_id", "parcel_id", "depot_id", "scan_type", "scanned_at"]))
+    known = spread_over_tasks(known, n, "parcel_id").join(parcels.select("parcel_id"), "parcel_id", "left_semi")
     at = F.unix_micros("scanned_at")
     following = F.lead(at).over(Window.partitionBy("parcel_id").orderBy("scanned_at", "scan_id"))
     found = known.select("depot_id", "scan_type", at.alias("since"), following.alias("until"))
@@ -44,16 +46,19 @@ def parcel_stock_df(scans: DataFrame, parcels: DataFrame, first_day: dt.date = S
     present = stays(scans, parcels).where((F.col("since") < closing) & (F.col("until").isNull() | (F.col("until") > opening)))
     moves = present.select("depot_id", F.explode(F.array(
         F.struct(F.greatest("since", opening).alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("m")).select("depot_id", "m.*").where(F.col("at") < closing)
-    moments = moves.groupBy("depot_id", "at").agg(F.sum("change").alias("change")).withColumn("day", utc_day(F.timestamp_micros("at")))
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("m")).select("depot_id", "m.*").where(F.col("at") < closing).withColumn("day", utc_day(F.timestamp_micros("at")))
+    moments = spread_over_tasks(moves, 2 * scans.count(), "depot_id", "day").groupBy("depot_id", "day", "at").agg(F.sum("change").alias("change"))
 
     level = F.sum("change").over(Window.partitionBy("depot_id", "day").orderBy("at"))
     by_day = moments.withColumn("level", level).groupBy("depot_id", "day").agg(
         F.sum("change").alias("net"), F.sum(F.when(F.col("at") == _start(F.col("day")), F.col("change")).otherwise(0)).alias("at_midnight"),
         F.max(F.struct("level", (-F.col("at")).alias("back"))).alias("top"))
-    days = moments.select("depot_id").distinct().select("depot_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    # The days of a depot are few, so they are looked up in a map, and the stays computed once.
+    known = by_day.groupBy("depot_id").agg(F.map_from_entries(F.collect_list(F.struct("day", F.struct("net", "at_midnight", "top")))).alias("known"))
+    days = known.select("depot_id", "known", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    days = days.select("depot_id", "day", F.try_element_at("known", F.col("day")).alias("d")).select("depot_id", "day", "d.*")
     before = F.coalesce(F.sum("net").over(Window.partitionBy("depot_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    whole = days.join(by_day, ["depot_id", "day"], "left").withColumn("before", before)
+    whole = days.withColumn("before", before)
     whole = whole.select("depot_id", "day", (F.col("before") + F.coalesce("at_midnight", F.lit(0))).alias("n_at_start"), (F.col("before") + F.col("top.level")).alias("top"), F.col("top.back").alias("back"))
     rises = F.coalesce(F.col("top") > F.col("n_at_start"), F.lit(False))
     return whole.select(
