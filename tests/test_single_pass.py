@@ -3,9 +3,11 @@ up for the tests."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 
 from quarry.operators import joins
 from quarry.operators.compare import same_rows
+from quarry.plans.baskets import bought_together_df
 from quarry.plans.stock import parcel_stock_df
 from quarry.sources.tables import read_tables
 
@@ -22,3 +24,11 @@ def test_stock_is_spread_by_the_number_of_scans(spark, data_root, capsys, monkey
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
     spread = parcel_stock_df(*tables)
     assert "REPARTITION_BY_NUM" in plan(capsys, spread) and same_rows(spread, usual)
+
+
+def test_baskets_are_spread_by_the_number_of_lines(spark, capsys, monkeypatch):
+    lines = spark.range(3000).select((F.col("id") / 4).cast("long").alias("l_orderkey"), (F.col("id") * 7 % 40).alias("l_partkey"))
+    usual = bought_together_df(lines)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    spread = bought_together_df(lines)
+    assert "REPARTITION_BY_NUM" in plan(capsys, spread) and usual.count() > 0 and same_rows(spread, usual)
