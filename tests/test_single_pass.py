@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quarry.operators import joins
 from quarry.operators.compare import same_rows
 from quarry.plans.baskets import bought_together_df
+from quarry.plans.scans import ingest_scans_df
 from quarry.plans.stock import parcel_stock_df
-from quarry.sources.tables import read_tables
+from quarry.sources.store import write_table
+from quarry.sources.tables import read_tables, schema
 
 
 def plan(capsys, df):
@@ -18,6 +20,26 @@ def plan(capsys, df):
     return capsys.readouterr().out
 
 
+def test_payloads_are_parsed_once(spark, capsys):
+    scans = spark.createDataFrame([], schema("scans"))
+    # Once to tell whether it is an object, once for its values.
+    assert plan(capsys, ingest_scans_df(scans, spark.createDataFrame([], schema("parcels")))).count("from_json(") == 2
+
+
+def test_partitioned_tables_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value % 5
+
+    write_table(spark.range(100).withColumn("part", counted("id")), f"{scratch}/t", partition_by=["part"], clustered=True)
+    assert computed.value == 100
+    stored = spark.read.parquet(f"{scratch}/t")
+    assert stored.count() == 100 and len(stored.inputFiles()) == 5
+
+
 def test_stock_is_spread_by_the_number_of_scans(spark, data_root, capsys, monkeypatch):
     tables = read_tables(spark, f"{data_root}/sf0.001", "scans", "parcels")
     usual = parcel_stock_df(*tables)
