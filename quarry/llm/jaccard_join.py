@@ -219,6 +219,28 @@ def _close() -> Column:
     return F.when(3 * F.greatest("n_a", "n_b") <= 4 * F.least("n_a", "n_b"), 7 * differing <= F.col("n_a") + F.col("n_b")).otherwise(False)
 
 
+def _least_entries() -> Column:
+    """How many entries a set of ``n`` tokens with a plain prefix shares with each partner, at least."""
+    return F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA))
+
+
+def _between_components(placed: DataFrame) -> DataFrame:
+    """Rows (entry, cls, label, ...) of entries with several labels, and the ``size`` of each entry."""
+    mixed = placed.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size")).where("x <> y")
+    return placed.join(mixed.select("entry", "size"), "entry")
+
+
+def _telling(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows (entry, cls, label) that are enough to bring all partners in different components together.
+
+    A set with a plain prefix shares several entries with each partner. So it can leave out its
+    largest ones, by one less than that number: as all sets go by the same order, partners
+    still meet under a smaller entry. Sets that merely share a common passage no longer do."""
+    largest_first = Window.partitionBy("cls").orderBy(F.desc("size"), "entry").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_between_components(placed).join(sizes.select("cls", "n", "plain"), "cls").withColumn("passed", F.sum("weight").over(largest_first))
+            .where(~F.col("plain") | (F.col("passed") >= _least_entries())).select("entry", "cls", "label"))
+
+
 def _promising(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs (a, b; with the weight of each shared entry) that may be similar by size and
     sketch and share as many entries as two similar sets must."""
@@ -272,7 +294,7 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         # A set is typical when much of its prefix is in other sets too. Ties: by fingerprint.
         oddity = F.shiftleft((1000 - 1000 * F.col("entries") / (F.col("entries") + F.col("n"))).cast("long"), 48) + F.shiftrightunsigned("cls", 16)
         sizes = work.keep(per_set.join(sizes, "cls").where(
-            ~F.col("plain") | (F.col("entries") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 0.75) / EXTRA)))).select("cls", "n", "plain", "sketch", oddity.alias("oddity")), "sizes")
+            ~F.col("plain") | (F.col("entries") >= _least_entries())).select("cls", "n", "plain", "sketch", oddity.alias("oddity")), "sizes")
         shared = work.keep(shared.join(sizes.select("cls", "oddity"), "cls").select("entry", "cls", "weight", "oddity"), "shared")
 
         typical = shared.groupBy("entry").agg(F.min_by("cls", "oddity").alias("typical"))
@@ -284,11 +306,11 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         # What is left to compare: sets under one entry in different components.
         label = F.coalesce("component", "cls")
         at = work.keep(shared.join(placed.withColumnRenamed("node", "cls"), "cls", "left").select("entry", "cls", "weight", label.alias("label")), "placed")
-        mixed = at.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("entry")
-        at = work.keep(at.join(mixed, "entry"), "mixed")
-        a, b = (at.select("entry", F.col("cls").alias(k), F.col("weight").alias(f"weight_{k}"), F.col("label").alias(f"label_{k}")).join(_traits(sizes, k), k) for k in "ab")
-        across = a.join(b, "entry").where("a < b and label_a <> label_b").where(_close()).select("a", "b", F.least("weight_a", "weight_b").alias("weight"))
-        across = work.keep(_promising(across, sizes).join(stars, ["a", "b"], "left_anti"), "pairs")
+        at = work.keep(_telling(at, sizes), "telling")
+        at = work.keep(_between_components(at).drop("size"), "mixed")
+        a, b = (at.select("entry", F.col("cls").alias(k), F.col("label").alias(f"label_{k}")).join(_traits(sizes, k), k) for k in "ab")
+        across = a.join(b, "entry").where("a < b and label_a <> label_b").where(_close()).select("a", "b").distinct()
+        across = work.keep(across.join(stars, ["a", "b"], "left_anti"), "pairs")
         if not across.isEmpty():
             placed = components(links.union(_verify(across, docs, work)), work)
 

@@ -84,6 +84,22 @@ def test_similar_sets_share_an_index_entry_whatever_is_frequent():
         assert shared >= (max(1, min(len(a), len(b)) // jaccard_join.EXTRA) if p1 and p2 else 1)
 
 
+def test_sets_that_share_only_a_passage_are_not_brought_together(spark):
+    rng = random.Random(8)
+    # Sets of 160 tokens share at least 7 entries with a partner: the pairs (2k, 2k + 1) do, and all share 6 others.
+    rows = [(entry, cls, 1, cls) for entry in range(6) for cls in range(60)]
+    rows += [(100 + 10 * (cls // 2) + j, cls, 1, cls) for cls in range(40) for j in range(rng.choice([1, 4]))]
+    rows += [(1000 + j, cls, 1, cls) for j in range(7) for cls in (70, 71, 72)] + [(0, 80, 1, 80)]  # set 80 has no plain prefix
+    sizes = spark.createDataFrame([(cls, 160, cls != 80) for cls in range(90)], "cls long, n long, plain boolean")
+    found = jaccard_join._telling(spark.createDataFrame(rows, "entry long, cls long, weight long, label long"), sizes).collect()
+    under = {}
+    for r in found:
+        under.setdefault(r.cls, set()).add(r.entry)
+    assert all(under[2 * k] & under[2 * k + 1] for k in range(20))
+    assert under[70] & under[71] & under[72] and under[80] == {0}
+    assert not any(cls in under for cls in range(40, 60)) and not any(entry < 6 for cls in range(40) for entry in under[cls])
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     rng = random.Random(1)
     text = lambda n: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(50)) for _ in range(n))
