@@ -3,6 +3,8 @@ up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quarry.operators import joins
@@ -12,6 +14,7 @@ from quarry.plans.scans import ingest_scans_df
 from quarry.plans.stock import parcel_stock_df
 from quarry.sources.store import write_table
 from quarry.sources.tables import read_tables, schema
+from quarry.streaming.daylog import remember, unseen_scans
 
 
 def plan(capsys, df):
@@ -40,6 +43,29 @@ def test_partitioned_tables_are_computed_once(spark, scratch):
     assert stored.count() == 100 and len(stored.inputFiles()) == 5
 
 
+def test_first_scans_are_read_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    def new(some, batch_id):
+        batch = spark.createDataFrame(some, "scan_id long, at timestamp, parcel_id long").select("scan_id", counted("at").alias("received_at"), "parcel_id")
+        fresh = unseen_scans(spark, batch, f"{scratch}/seen", batch_id).persist()
+        found = {tuple(r) for r in fresh.collect()}
+        remember(fresh, f"{scratch}/seen", batch_id)
+        return found
+
+    day = [dt.datetime(2025, 3, d) for d in range(1, 5)]
+    # Repeated, with and without a parcel, and without a time of arrival.
+    assert new([(1, day[1], 7), (1, day[0], 8), (2, day[0], None), (2, day[0], 9), (3, None, 7)], 0) == {(1, day[0], 8), (2, day[0], None), (3, None, 7)}
+    assert computed.value == 5
+    assert new([(1, day[2], 7), (4, day[2], 7)], 1) == {(4, day[2], 7)}
+    assert new([], 2) == set()
+
+
 def test_stock_is_spread_by_the_number_of_scans(spark, data_root, capsys, monkeypatch):
     tables = read_tables(spark, f"{data_root}/sf0.001", "scans", "parcels")
     usual = parcel_stock_df(*tables)
