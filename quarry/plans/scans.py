payload_key_profile: payloads are parsed before their keys become rows

Symptom: Profiling payload keys spent most of its CPU time on parsing JSON.
Evidence: In the plan, the version and the check for a JSON object stood above the step that makes a row for each key, so both were computed again for every key. A filter that Spark adds below an explode parsed each payload yet again.
Fix: Check, version and keys are computed once for each scan, before the rows for keys are made. explode_outer gets no such filter; the row it makes for an object without keys is removed afterwards.
Effect: at 1 GB of input CPU 1529 -> 666 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 70 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7404 -> 3642 s, shuffle 8.19 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1325 -> 771 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -303,13 +303,16 @@ def low_battery_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_keys_df(scans: DataFrame) -> DataFrame:
     """Top-level payload keys per payload version with first and last scan day; one
     row for payloads that are not JSON objects and one (key '<null>') for null ones."""
-    s = unique_scans(scans, ["scan_id", "scanned_at", "payload"])
-    ok = is_json_object(F.col("payload"))
+    s = unique_scans(scans, ["scan_id", "scanned_at", "payload"]).withColumn("_ok", is_json_object(F.col("payload")))
+    ok = F.col("_ok")
     version = F.from_json(F.col("payload"), "v double")["v"].try_cast("int")
     keys = F.when(ok, F.array_distinct(F.json_object_keys("payload"))).when(
         F.col("payload").isNull(), F.array(F.lit("<null>"))).otherwise(F.array(F.lit(None).cast("string")))
-    e = s.select(F.when(ok, version).alias("version"), F.explode(keys).alias("key"),
-                 utc_day(F.col("scanned_at")).alias("_day"))
+    # Payloads are parsed before there is a row for each key. For a plain explode, Spark would look
+    # for empty lists of keys first, and parse all payloads once more for that.
+    parsed = s.select("_ok", F.when(ok, version).alias("version"), keys.alias("_keys"), utc_day(F.col("scanned_at")).alias("_day"))
+    e = parsed.select("_ok", "version", F.explode_outer("_keys").alias("key"), "_day")
+    e = e.where(F.col("key").isNotNull() | ~ok)  # an object without keys has no row
     return e.groupBy("version", "key").agg(
         F.count("*").alias("n_scans"), F.min("_day").alias("first_day"), F.max("_day").alias("last_day"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import joins
 from quarry.operators.compare import same_rows
 from quarry.plans.baskets import bought_together_df
-from quarry.plans.scans import ingest_scans_df
+from quarry.plans.scans import ingest_scans_df, payload_keys_df
 from quarry.plans.stock import parcel_stock_df
 from quarry.sources.store import write_table
 from quarry.sources.tables import read_tables, schema
@@ -29,6 +29,16 @@ def test_payloads_are_parsed_once(spark, capsys):
     assert plan(capsys, ingest_scans_df(scans, spark.createDataFrame([], schema("parcels")))).count("from_json(") == 2
 
 
+def test_payloads_are_parsed_before_their_keys_become_rows(spark, capsys):
+    at = dt.datetime(2025, 3, 1, 12)
+    payloads = ['{"v": 1, "a": 2, "a": 3}', '{"v": "2", "A": 1}', "{}", "{'v': 1}", "[1]", "", None]
+    scans = spark.createDataFrame([(i, at, at, p) for i, p in enumerate(payloads)], "scan_id long, scanned_at timestamp, received_at timestamp, payload string")
+    profile = payload_keys_df(scans)
+    assert plan(capsys, profile).count("from_json(") == 2
+    assert {(r.version, r.key, r.n_scans) for r in profile.collect()} == {
+        (1, "v", 1), (1, "a", 1), (None, "v", 1), (None, "A", 1), (None, None, 3), (None, "<null>", 1)}
+
+
 def test_partitioned_tables_are_computed_once(spark, scratch):
     computed = spark.sparkContext.accumulator(0)
 
