@@ -50,6 +50,12 @@ def match(scans: DataFrame, bookings: DataFrame) -> DataFrame:
     return scans.join(found, "scan_id", "left").select("scan_id", "parcel_id", "received_at", F.col("b").isNotNull().alias("matched"), "b.shipper_id", "b.booked_at", "received_day")
 
 
+def _write_by_day(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows by received_day. Those of a day are brought together without ranges,
+    which would compute the rows twice to find their bounds."""
+    write_batch(rows.hint("rebalance", "received_day"), path, batch_id, ["received_day"], spread=None)
+
+
 def scan_bookings_stream(spark: SparkSession, scans_dir: str, parcels_dir: str, target: str, checkpoint: str,
                          scans_glob: str | None = "scans.parquet", parcels_glob: str | None = "parcels.parquet",
                          files_per_batch: int | None = None) -> DataFrame:
@@ -65,7 +71,7 @@ def scan_bookings_stream(spark: SparkSession, scans_dir: str, parcels_dir: str,
         batch = batch.persist()
         arrived = batch.where("scan_id is not null").select("scan_id", "parcel_id", "received_at")
         fresh = unseen_scans(spark, arrived, scans, batch_id)
-        write_batch(fresh.withColumn("received_day", utc_day(F.col("received_at"))), scans, batch_id, ["received_day"])
+        _write_by_day(fresh.withColumn("received_day", utc_day(F.col("received_at"))), scans, batch_id)
         booked = batch.where("scan_id is null").select("parcel_id", "shipper_id", "booked_at")
         write_batch(booked.withColumn("booked_day", utc_day(F.col("booked_at"))), bookings, batch_id, ["booked_day"], spread="parcel_id")
         made = extent(booked, "booked_at")
@@ -76,13 +82,13 @@ def scan_bookings_stream(spark: SparkSession, scans_dir: str, parcels_dir: str,
             passed = extent(stored(spark, clock, CLOCK_SCHEMA, batch_id), "latest")
             before = now = passed[1] if passed else None
 
-        waiting = _open_scans(spark, scans, settled, before, batch_id).where(F.col("batch_id") <= batch_id)
+        waiting = _open_scans(spark, scans, settled, before, batch_id).where(F.col("batch_id") <= batch_id).persist()
         reach = extent(waiting, "received_at")
-        if reach is None or now is None:
-            return
-        known = stored(spark, bookings, BOOKINGS_SCHEMA).where((F.col("batch_id") <= batch_id) & on_days("booked_day", reach[0] - VALID, reach[1]))
-        final = F.col("matched") | (F.col("received_at") < instant(now - DELAY))
-        write_batch(match(waiting, known).where(final), settled, batch_id, ["received_day"])
+        if reach is not None and now is not None:
+            known = stored(spark, bookings, BOOKINGS_SCHEMA).where((F.col("batch_id") <= batch_id) & on_days("booked_day", reach[0] - VALID, reach[1]))
+            final = F.col("matched") | (F.col("received_at") < instant(now - DELAY))
+            _write_by_day(match(waiting, known).where(final), settled, batch_id)
+        waiting.unpersist()
 
     source = _both(file_stream(spark, scans_dir, schema("scans"), scans_glob, files_per_batch),
                    file_stream(spark, parcels_dir, schema("parcels"), parcels_glob, files_per_batch))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import schema
+from quarry.streaming import bookings
 from quarry.streaming.bookings import STREAM_SCAN_BOOKINGS_SQL, scan_bookings_stream, stream_scan_bookings
 from tests.helpers import duck, rows
 
@@ -67,6 +68,24 @@ def test_order_of_arrival_does_not_matter(spark, scratch, ahead):
     assert found == {i: (True, bookings[p][1]) if fits(p, at) else (False, None) for i, p, at in scanned}
 
 
+def test_waiting_scans_are_found_and_matched_once(spark, scratch, monkeypatch):
+    found, matched = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(counter, kind):
+        def count(value):
+            counter.add(1)
+            return value
+        return F.udf(count, kind)
+
+    open_scans, match = bookings._open_scans, bookings.match
+    monkeypatch.setattr(bookings, "_open_scans", lambda *a: open_scans(*a).withColumn("received_at", counted(found, "timestamp")("received_at")))
+    monkeypatch.setattr(bookings, "match", lambda *a: match(*a).withColumn("shipper_id", counted(matched, "bigint")("shipper_id")))
+    land(spark, scratch, "scans", [(i, i % 4, START + i * HOUR) for i in range(20)])
+    land(spark, scratch, "parcels", [(p, 7, START) for p in range(4)])
+    scan_bookings_stream(spark, f"{scratch}/scans", f"{scratch}/parcels", f"{scratch}/t", f"{scratch}/c", None, None)
+    assert settled(spark, scratch) == set(range(20)) and (found.value, matched.value) == (20, 20)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sample_tables(spark, data_root, folder):
     expected = duck(f"{data_root}/{folder}").execute(STREAM_SCAN_BOOKINGS_SQL).fetchall()
